@@ -6,7 +6,7 @@ returns a lazy ``DataFrame`` over the raw tables in ``data_dir``.
 
 from __future__ import annotations
 
-from fieldrev.plans import journal, tickets
+from fieldrev.plans import detail, journal, profile, reconciliation, reports, tickets
 
 QUERIES = {
     "journal_operating_days": journal.journal_operating_days,
@@ -20,4 +20,38 @@ QUERIES = {
     "zero_revenue_fact_groups": tickets.zero_revenue_fact_groups,
     "geounit_month_revenue_check": tickets.geounit_month_revenue_check,
     "geounit_month_activity": tickets.geounit_month_activity,
+    "monthly_operating_days": journal.monthly_operating_days,
+    "operating_days_by_geounit": journal.operating_days_by_geounit,
+    "operating_days_extremes": journal.operating_days_extremes,
+    "days_exceeding_duration_share": journal.days_exceeding_duration_share,
+    "days_duration_correlation": journal.days_duration_correlation,
+    "operating_days_histogram": journal.operating_days_histogram,
+    "activity_duration_histogram": journal.activity_duration_histogram,
+    "operating_days_density": journal.operating_days_density,
+    "activity_duration_density": journal.activity_duration_density,
+    "activity_days_summary": journal.activity_days_summary,
+    "ticket_revenue_report": reports.ticket_revenue_report,
+    "ticket_job_type_mix": reports.ticket_job_type_mix,
+    "ticket_job_type_values": reports.ticket_job_type_values,
+    "ticket_monthly_revenue_stats": reports.ticket_monthly_revenue_stats,
+    "ledger_service_revenue": reports.ledger_service_revenue,
+    "ledger_revenue_report": reports.ledger_revenue_report,
+    "ledger_revenue_pivot": reports.ledger_revenue_pivot,
+    "ledger_geounit_ranking": reports.ledger_geounit_ranking,
+    "capacity_monthly": reports.capacity_monthly,
+    "revenue_reconciliation": reconciliation.revenue_reconciliation,
+    "revenue_gap_by_geounit": reconciliation.revenue_gap_by_geounit,
+    "revenue_source_correlation": reconciliation.revenue_source_correlation,
+    "unmatched_ticket_ids": reconciliation.unmatched_ticket_ids,
+    "unmatched_ledger_numbers": reconciliation.unmatched_ledger_numbers,
+    "unmatched_key_counts": reconciliation.unmatched_key_counts,
+    "reconciliation_series_summary": reconciliation.reconciliation_series_summary,
+    "ticket_detail_groups": detail.ticket_detail_groups,
+    "activity_grain_audit": detail.activity_grain_audit,
+    "detail_top_activities": detail.detail_top_activities,
+    "mode_activity_detail_rows": detail.mode_activity_detail_rows,
+    "table_profile": profile.table_profile,
+    "fact_numeric_summary": profile.fact_numeric_summary,
+    "ticket_value_quantiles_approx": profile.ticket_value_quantiles_approx,
+    "distinct_wells_approx": profile.distinct_wells_approx,
 }

@@ -63,8 +63,7 @@ def allocate_days(
     """
     counts = ticket_rows_per_activity(cleaned)
     shares = activity_shares(counts, activity_days)
-    total = counts.agg(F.sum("ticket_rows")).first()[0] or 0
-    heavy = hot_keys(counts, "activity_id", "ticket_rows", total, max_hot_keys)
+    heavy = hot_keys(counts, "activity_id", "ticket_rows", max_hot_keys)
     rows = with_fiscal_month(cleaned)
     joined = split_lookup_join(rows, shares, "activity_id", heavy)
     return joined.withColumn("operating_days", F.col("days_per_row")).withColumn(

@@ -21,16 +21,15 @@ def hot_keys(
     key_counts: DataFrame,
     key: str,
     count_col: str,
-    total_rows: int,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Keys whose count exceeds ``total_rows / max_hot_keys``.
+    """Keys whose count exceeds ``1 / max_hot_keys`` of all counted rows.
 
     At most ``max_hot_keys`` keys can qualify, which bounds what is later
-    broadcast.
+    broadcast.  The total is a scalar subquery, so the plan stays lazy.
     """
-    threshold = max(1, total_rows // max_hot_keys)
-    return key_counts.where(F.col(count_col) > threshold).select(key)
+    total = key_counts.select(F.sum(count_col)).scalar()
+    return key_counts.where(F.col(count_col) * F.lit(max_hot_keys) > total).select(key)
 
 
 def split_lookup_join(

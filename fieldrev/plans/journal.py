@@ -47,3 +47,121 @@ def run_journal_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     set_aside = null_time_rows(raw).count()
     ignored = raw.where(F.col("activity_id").isNull()).count()
     return {"path": path, "null_time_rows": set_aside, "null_activity_rows": ignored}
+
+
+# --- operating-time statistics -----------------------------------------------
+
+def monthly_days(report: DataFrame) -> DataFrame:
+    """Operating days summed by the calendar month of each activity's first start."""
+    return report.groupBy(F.trunc(F.to_date("oa_start"), "MM").alias("month")).agg(
+        F.sum("operating_days").cast("bigint").alias("operating_days")
+    ).where(F.col("month").isNotNull())
+
+
+def monthly_operating_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total operating days per calendar month of the activities' first start."""
+    return monthly_days(journal_operating_days(spark, data_dir))
+
+
+def days_by_geounit(days: DataFrame, k: int = 10) -> DataFrame:
+    """Mean, exact median, min and max days per geounit; the k highest means.
+
+    The median uses the distributed exact quantile, so a geounit with a
+    third of all activities is never gathered in one task.
+    """
+    from fieldrev.operators.aggregates import ranked
+    from fieldrev.operators.profiling import exact_quantiles
+
+    present = days.where(F.col("geounit").isNotNull())
+    basic = present.groupBy("geounit").agg(
+        F.avg("operating_days").alias("mean_days"),
+        F.min("operating_days").alias("min_days"),
+        F.max("operating_days").alias("max_days"),
+    )
+    median = exact_quantiles(present, ["geounit"], "operating_days", [0.5]).select(
+        "geounit", F.col("q0").alias("median_days")
+    )
+    stats = basic.join(median, "geounit", "left")
+    return ranked(stats, [F.desc("mean_days"), F.asc("geounit")], limit=k).select(
+        "rank", "geounit", "mean_days", "median_days", "min_days", "max_days"
+    )
+
+
+def operating_days_by_geounit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-geounit statistics of activity operating days, top ten by mean."""
+    return days_by_geounit(journal_operating_days(spark, data_dir))
+
+
+def extremes(days: DataFrame, k: int = 10) -> DataFrame:
+    """The k activities with the most and the k with the fewest days."""
+    from fieldrev.operators.aggregates import ranked
+
+    cols = ["activity_id", "geounit", "operating_days"]
+    top = ranked(days.select(*cols), [F.desc("operating_days"), F.asc("activity_id")], limit=k)
+    bottom = ranked(days.select(*cols), [F.asc("operating_days"), F.asc("activity_id")], limit=k)
+    return top.select(F.lit("top").alias("which"), "rank", *cols).unionByName(
+        bottom.select(F.lit("bottom").alias("which"), "rank", *cols)
+    )
+
+
+def operating_days_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten activities with the most and the ten with the fewest operating days."""
+    return extremes(journal_operating_days(spark, data_dir))
+
+
+def days_exceeding_duration_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of activities whose counted days exceed their elapsed duration."""
+    report = operating_time_report(spark, data_dir)
+    out = report.agg(
+        F.count(F.lit(1)).alias("activities"),
+        F.count_if(F.col("operating_days") > F.col("oa_duration_days")).alias("exceeding"),
+    )
+    return out.select(
+        "activities", "exceeding",
+        F.try_divide(F.col("exceeding") * F.lit(100.0), F.col("activities")).alias("percentage"),
+    )
+
+
+def days_duration_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of operating days with elapsed duration."""
+    from fieldrev.functions import pearson
+
+    report = operating_time_report(spark, data_dir)
+    return report.agg(
+        F.count(F.lit(1)).alias("n"), pearson("operating_days", "oa_duration_days").alias("r")
+    )
+
+
+def operating_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of operating days per activity with the automatic bin width."""
+    from fieldrev.operators.profiling import auto_histogram
+
+    return auto_histogram(journal_operating_days(spark, data_dir), "operating_days")
+
+
+def activity_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of each activity's elapsed duration in days."""
+    from fieldrev.operators.profiling import auto_histogram
+
+    return auto_histogram(operating_time_report(spark, data_dir), "oa_duration_days")
+
+
+def operating_days_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of operating days on 200 points."""
+    from fieldrev.operators.profiling import gaussian_kde
+
+    return gaussian_kde(journal_operating_days(spark, data_dir), "operating_days")
+
+
+def activity_duration_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of elapsed duration on 200 points."""
+    from fieldrev.operators.profiling import gaussian_kde
+
+    return gaussian_kde(operating_time_report(spark, data_dir), "oa_duration_days")
+
+
+def activity_days_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of operating days and elapsed duration."""
+    from fieldrev.operators.profiling import describe
+
+    return describe(operating_time_report(spark, data_dir), ["operating_days", "oa_duration_days"])
