@@ -6,7 +6,7 @@ returns a lazy ``DataFrame`` over the raw tables in ``data_dir``.
 
 from __future__ import annotations
 
-from fieldrev.plans import detail, journal, profile, reconciliation, reports, tickets
+from fieldrev.plans import detail, features, journal, panel, profile, reconciliation, reports, tickets
 
 QUERIES = {
     "journal_operating_days": journal.journal_operating_days,
@@ -54,4 +54,15 @@ QUERIES = {
     "fact_numeric_summary": profile.fact_numeric_summary,
     "ticket_value_quantiles_approx": profile.ticket_value_quantiles_approx,
     "distinct_wells_approx": profile.distinct_wells_approx,
+    "activity_revenue_panel": panel.activity_revenue_panel,
+    "panel_quarterly_totals": panel.panel_quarterly_totals,
+    "panel_geounit_correlations": panel.panel_geounit_correlations,
+    "panel_pearson_tests": panel.panel_pearson_tests,
+    "segment_model_rows": features.segment_model_rows,
+    "global_model_split": features.global_model_split,
+    "validation_ordered_split": features.validation_ordered_split,
+    "ledger_random_split": features.ledger_random_split,
+    "ledger_label_encoding": features.ledger_label_encoding,
+    "ledger_mutual_information": features.ledger_mutual_information,
+    "ledger_feature_export": features.ledger_feature_export,
 }
