@@ -6,7 +6,7 @@ returns a lazy ``DataFrame`` over the raw tables in ``data_dir``.
 
 from __future__ import annotations
 
-from fieldrev.plans import detail, features, journal, panel, profile, reconciliation, reports, tickets
+from fieldrev.plans import detail, features, forecast, journal, panel, profile, reconciliation, reports, tickets
 
 QUERIES = {
     "journal_operating_days": journal.journal_operating_days,
@@ -65,4 +65,17 @@ QUERIES = {
     "ledger_label_encoding": features.ledger_label_encoding,
     "ledger_mutual_information": features.ledger_mutual_information,
     "ledger_feature_export": features.ledger_feature_export,
+    "category_target_encoding": forecast.category_target_encoding,
+    "geounit_revenue_forecast": forecast.geounit_revenue_forecast,
+    "geounit_cellmonth_forecast": forecast.geounit_cellmonth_forecast,
+    "global_revenue_model": forecast.global_revenue_model,
+    "importance_feature_selection": forecast.importance_feature_selection,
+    "hyperparameter_search": forecast.hyperparameter_search,
+    "learning_curve": forecast.learning_curve,
+    "early_stopping_rounds": forecast.early_stopping_rounds,
+    "feature_importance": forecast.feature_importance,
+    "forecast_test_predictions": forecast.forecast_test_predictions,
+    "regression_metrics": forecast.model_regression_metrics,
+    "split_boundary_predictions": forecast.split_boundary_predictions,
+    "model_save_reload": forecast.model_save_reload,
 }
