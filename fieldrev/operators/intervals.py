@@ -60,13 +60,12 @@ def _row_order():
     )
 
 
-def operating_days(journal: DataFrame) -> DataFrame:
-    """One row per activity: geounit, oa_start, oa_end and operating_days.
+def day_bucket_summaries(journal: DataFrame) -> DataFrame:
+    """Mergeable per-(activity, start date) summaries of the usable rows.
 
-    ``geounit`` and ``oa_start`` are the first row's, ``oa_end`` the
-    last-starting row's end, which need not be the latest end.  Rows with a
-    null activity are ignored and rows with a null time are set aside (see
-    :func:`null_time_rows`).  The result does not depend on input order.
+    Sums and counts add up, and the first and last rows are kept with their
+    sort keys, so summaries of any split of the rows merge exactly with
+    :func:`merge_day_buckets`.
     """
     rows = usable_journal_rows(journal).select(
         "activity_id",
@@ -77,25 +76,50 @@ def operating_days(journal: DataFrame) -> DataFrame:
         F.to_date("end_ts").alias("ed"),
     )
     order = _row_order()
-    buckets = rows.groupBy("activity_id", "sd").agg(
+    return rows.groupBy("activity_id", "sd").agg(
         F.count(F.lit(1)).alias("k"),
-        F.sum(F.datediff("ed", "sd")).alias("span"),
+        F.sum(F.datediff("ed", "sd")).cast("bigint").alias("span"),
         F.count_if(F.col("ed") == F.col("sd")).alias("ends_same_day"),
-        F.max_by("ed", order).alias("last_ed"),
-        F.max_by("end_ts", order).alias("last_end"),
+        F.max(order).alias("last_key"),
+        F.max_by(F.struct("ed", "end_ts"), order).alias("last_row"),
+        F.min(order).alias("first_key"),
         F.min_by("geounit", order).alias("first_geounit"),
         F.min("start_ts").alias("first_start"),
     )
-    last_ends_same_day = F.when(F.col("last_ed") == F.col("sd"), 1).otherwise(0)
+
+
+def merge_day_buckets(summaries: DataFrame) -> DataFrame:
+    """Combine several summaries of the same (activity, start date) into one."""
+    return summaries.groupBy("activity_id", "sd").agg(
+        F.sum("k").alias("k"),
+        F.sum("span").alias("span"),
+        F.sum("ends_same_day").alias("ends_same_day"),
+        F.max("last_key").alias("last_key"),
+        F.max_by("last_row", "last_key").alias("last_row"),
+        F.min("first_key").alias("first_key"),
+        F.min_by("first_geounit", "first_key").alias("first_geounit"),
+        F.min("first_start").alias("first_start"),
+    )
+
+
+def days_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Activity days from one summary row per (activity, start date).
+
+    A bucket's first row opens a chain unless the previous bucket's last row
+    ends on this bucket's date; the window runs over bucket rows, at most
+    one per calendar day of an activity.
+    """
+    last_ed = F.col("last_row.ed")
+    last_ends_same_day = F.when(last_ed == F.col("sd"), 1).otherwise(0)
     inner_starts = (F.col("k") - 1) - (F.col("ends_same_day") - last_ends_same_day)
     per_activity = Window.partitionBy("activity_id").orderBy("sd")
-    prev_last_ed = F.lag("last_ed").over(per_activity)
+    prev_last_ed = F.lag(last_ed).over(per_activity)
     head_starts = F.when(prev_last_ed.isNull() | (prev_last_ed != F.col("sd")), 1).otherwise(0)
     chained = buckets.select(
         "activity_id",
         "sd",
         "span",
-        "last_end",
+        F.col("last_row.end_ts").alias("last_end"),
         "first_geounit",
         "first_start",
         (inner_starts + head_starts).alias("chains"),
@@ -106,3 +130,14 @@ def operating_days(journal: DataFrame) -> DataFrame:
         F.max_by("last_end", "sd").alias("oa_end"),
         (F.sum("span") + F.sum("chains")).cast("bigint").alias("operating_days"),
     ).select(*ACTIVITY_DAYS_COLUMNS)
+
+
+def operating_days(journal: DataFrame) -> DataFrame:
+    """One row per activity: geounit, oa_start, oa_end and operating_days.
+
+    ``geounit`` and ``oa_start`` are the first row's, ``oa_end`` the
+    last-starting row's end, which need not be the latest end.  Rows with a
+    null activity are ignored and rows with a null time are set aside (see
+    :func:`null_time_rows`).  The result does not depend on input order.
+    """
+    return days_from_buckets(day_bucket_summaries(journal))

@@ -1,0 +1,2 @@
+-- A stream of all tickets ends equal to the batch monthly revenue report.
+{ticket_revenue_report}

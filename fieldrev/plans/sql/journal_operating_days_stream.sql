@@ -1,0 +1,2 @@
+-- A stream of the whole journal ends equal to the batch operating days.
+{journal_operating_days}
