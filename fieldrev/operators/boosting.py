@@ -133,6 +133,17 @@ def _rmse_curve(model, frame: DataFrame) -> list[float]:
     return [math.sqrt(max(e, 0.0)) for e in model.evaluateEachIteration(frame, "squared")]
 
 
+def stopping_point(valid_curve: list[float], patience: int | None, limit: int) -> tuple[int, int]:
+    """(best_round, last_round) of a validation curve under a patience rule.
+
+    The best round is the earliest lowest value; training stops once
+    ``patience`` rounds pass without a new best, or at the tree limit.
+    """
+    best = min(range(len(valid_curve)), key=lambda i: (valid_curve[i], i))
+    last = limit - 1 if patience is None else min(best + patience, limit - 1)
+    return best, last
+
+
 def fit_boosted(
     name: str,
     fit_rows: DataFrame,
@@ -163,11 +174,10 @@ def fit_boosted(
         while True:
             gbt = _gbt(label, settings, budget).fit(xf)
             valid = _rmse_curve(gbt, xv)
-            best = min(range(len(valid)), key=lambda i: (valid[i], i))
+            best, last = stopping_point(valid, patience, limit)
             if patience is None or best + patience < budget or budget >= limit:
                 break
             budget = min(limit, 2 * budget)
-        last = limit - 1 if patience is None else min(best + patience, limit - 1)
         if patience is None or not keep_best or gbt.getNumTrees == best + 1:
             kept = gbt
         else:
