@@ -66,3 +66,10 @@ def mode_activity_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     mode = top_activities(detail, 1).select("activity_id")
     # One row, so the broadcast is bounded.
     return detail.join(F.broadcast(mode), "activity_id", "left_semi").select(*DETAIL_KEYS, "revenue", "well_count")
+
+
+def detail_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the detail table's revenue and well counts."""
+    from fieldrev.operators.profiling import describe
+
+    return describe(ticket_detail_groups(spark, data_dir), ["revenue", "well_count"])

@@ -51,6 +51,20 @@ def ticket_monthly_revenue_stats(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def ticket_revenue_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the monthly ticket revenue series."""
+    from fieldrev.operators.profiling import describe
+
+    return describe(ticket_revenue_report(spark, data_dir), ["revenue"])
+
+
+def cleaned_ticket_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column after cleaning; only the two times may be non-zero."""
+    from fieldrev.operators.cleaning import clean_tickets
+
+    return null_counts(clean_tickets(read_table(spark, data_dir, "field_tickets")))
+
+
 def ticket_revenue_report_side_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables the ticket revenue report prints beside the monthly series."""
     from fieldrev.operators.profiling import describe
@@ -92,6 +106,13 @@ def ledger_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(lines, ["geounit", "month_end"], {"revenue": "revenue"}, {"revenue"})
 
 
+def ledger_revenue_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the monthly ledger service-revenue series."""
+    from fieldrev.operators.profiling import describe
+
+    return describe(ledger_revenue_report(spark, data_dir), ["revenue"])
+
+
 def ledger_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-geounit table of service revenue; absent cells stay null."""
     monthly = ledger_revenue_report(spark, data_dir)
