@@ -108,8 +108,9 @@ def exact_quantiles(
         "qi",
         (F.col("lower") + (F.col("pos") - F.col("r0")) * (F.col("upper") - F.col("lower"))).alias("q"),
     )
-    wide = interp.groupBy(*keys).pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    return wide.select(*keys, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    return interp.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
+    )
 
 
 def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name", value_col: str = "value") -> DataFrame:
@@ -165,13 +166,13 @@ def null_counts(df: DataFrame) -> DataFrame:
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, row count, nulls and exact distinct values.
 
-    Distinct values of every column are counted in one pass by stacking the
-    columns into (column, value) pairs and de-duplicating them with a
-    map-side partial aggregate.
+    One pass over the table: every row is stacked into (column, value)
+    pairs, which a map-side partial aggregate collapses to one row per
+    distinct pair and column with its count; a second aggregate over those
+    gives, per column, the rows, the nulls and the distinct non-null
+    values.
     """
     fields = df.schema.fields
-    total = df.select(F.count(F.lit(1))).scalar()
-    nulls = null_counts(df)
     pairs = df.select(
         F.explode(
             F.array(
@@ -181,25 +182,26 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
                 ]
             )
         ).alias("kv")
-    ).select("kv.column_name", "kv.v").where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    ).select("kv.column_name", "kv.v")
+    per_value = pairs.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("c").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+    )
     meta = df.sparkSession.createDataFrame(
         [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "column_name string, ordinal int, data_type string",
     )
-    return (
-        meta.join(nulls, "column_name", "left")
-        .join(distinct, "column_name", "left")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "ordinal",
-            "data_type",
-            total.alias("row_count"),
-            F.col("null_count").cast("bigint").alias("null_count"),
-            (total - F.col("null_count")).cast("bigint").alias("non_null_count"),
-            F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
-        )
+    return meta.join(F.broadcast(per_column), "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "ordinal",
+        "data_type",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        (F.coalesce("row_count", F.lit(0)) - F.coalesce("null_count", F.lit(0))).cast("bigint").alias("non_null_count"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
     )
 
 
@@ -214,9 +216,9 @@ def auto_histogram(values: DataFrame, value: str) -> DataFrame:
     bin list is generated by ``range`` on the executors.
     """
     x = values.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = x.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    stats = x.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.lit(0).alias("g"))
     quart = exact_quantiles(x.withColumn("g", F.lit(0)), ["g"], "x", [0.25, 0.75])
-    row = stats.first()
+    row = stats.join(quart, "g", "left").first()
     n, lo, hi = row["n"], row["lo"], row["hi"]
     spark = values.sparkSession
     schema = "bin int, lower double, upper double, count bigint"
@@ -224,8 +226,7 @@ def auto_histogram(values: DataFrame, value: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     if lo == hi:
         return spark.createDataFrame([(0, lo - 0.5, hi + 0.5, int(n))], schema)
-    q = quart.first()
-    iqr = (q["q1"] - q["q0"]) if q is not None else 0.0
+    iqr = (row["q1"] - row["q0"]) if row["q0"] is not None else 0.0
     sturges = (hi - lo) / (math.log2(n) + 1.0)
     width = sturges if iqr <= 0 else min(sturges, 2.0 * iqr * n ** (-1.0 / 3.0))
     bins = max(1, math.ceil((hi - lo) / width))
