@@ -43,11 +43,18 @@ def mutual_information(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("long").alias("x")) for c in features])
         ).alias("kv"),
     ).select("kv.feature", "kv.x", "y")
-    x_counts = long.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("nx"))
-    pooled = long.join(x_counts, ["feature", "x"]).withColumn(
-        "x", F.when(F.col("nx") >= F.lit(min_count), F.col("x")).otherwise(F.lit(RARE))
-    ).drop("nx")
-    cells = pooled.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
+    # Count cells first: a map-side partial aggregate, so a value shared by
+    # every row (a constant column) never meets a join as raw rows.  Each
+    # (feature, x) key then has at most one cell per target bin.
+    raw_cells = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
+    x_counts = raw_cells.groupBy("feature", "x").agg(F.sum("nxy").alias("nx"))
+    pooled = raw_cells.join(x_counts, ["feature", "x"]).select(
+        "feature",
+        F.when(F.col("nx") >= F.lit(min_count), F.col("x")).otherwise(F.lit(RARE)).alias("x"),
+        "y",
+        "nxy",
+    )
+    cells = pooled.groupBy("feature", "x", "y").agg(F.sum("nxy").alias("nxy"))
     n = cells.groupBy("feature").agg(F.sum("nxy").alias("n"))
     px = cells.groupBy("feature", "x").agg(F.sum("nxy").alias("nx"))
     py = cells.groupBy("feature", "y").agg(F.sum("nxy").alias("ny"))

@@ -27,14 +27,18 @@ def exact_quantiles(
     value: str,
     probs: list[float],
     accuracy: int = DEFAULT_ACCURACY,
+    extra_aggs: list | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with a column ``q<i>`` per probability, the
     value at position ``p * (n - 1)`` of the group's sorted non-null values,
     interpolating between neighbours (values 1, 2, 3, 4 give 1.75, 2.5 and
-    3.25 for the quartiles).
+    3.25 for the quartiles).  ``extra_aggs`` (named aggregate columns over
+    ``v``, the value as a double) are computed in the same pass as the
+    sketch and returned beside the quantiles.
     """
+    extra_aggs = extra_aggs or []
     v = long.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     pairs = v.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
     margin = 3.0 / accuracy
@@ -46,7 +50,9 @@ def exact_quantiles(
         F.percentile_approx("v", hi_p, accuracy).alias("hi"),
         F.min("v").alias("vmin"),
         F.max("v").alias("vmax"),
+        *extra_aggs,
     )
+    extra_names = [c for c in sketch.columns if c not in [*keys, "n", "lo", "hi", "vmin", "vmax"]]
     # One target row per (group, probability, neighbour): the 0-based rank
     # wanted and the bracket that holds it.  A group of at most ``accuracy``
     # values is ranked whole; a larger one has at least 3 ranks of slack on
@@ -108,9 +114,12 @@ def exact_quantiles(
         "qi",
         (F.col("lower") + (F.col("pos") - F.col("r0")) * (F.col("upper") - F.col("lower"))).alias("q"),
     )
-    return interp.groupBy(*keys).agg(
+    wide = interp.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
     )
+    if not extra_names:
+        return wide
+    return sketch.select(*keys, *extra_names).join(wide, keys, "left")
 
 
 def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name", value_col: str = "value") -> DataFrame:
@@ -129,18 +138,16 @@ def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name", value
 
 def grouped_summary(long: DataFrame, keys: list[str], value: str) -> DataFrame:
     """count, mean, std (n - 1), min, quartiles and max of ``value`` per group."""
-    basic = long.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+    stats = [
         F.count(F.lit(1)).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).cast("double").alias("min"),
-        F.max(value).cast("double").alias("max"),
-    )
-    quart = exact_quantiles(long, keys, value, [0.25, 0.5, 0.75]).select(
-        *keys, F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
-    )
-    out = basic.join(quart, keys, "left").withColumn(
-        "std", F.when(F.col("count") >= 2, F.col("std"))
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ]
+    out = exact_quantiles(long, keys, value, [0.25, 0.5, 0.75], extra_aggs=stats).select(
+        *keys, "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
     )
     return out.select(*keys, *SUMMARY_COLUMNS)
 
