@@ -117,6 +117,9 @@ def cellmonth_models(spark, data_dir) -> SegmentModels:
 def _segment_predictions(seg: SegmentModels) -> DataFrame:
     """Test rows of each geounit scored by that geounit's model."""
     parts = []
+    schema = "model string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in seg.rows.select(*FACT_KEYS, "quarter").schema.fields
+    ) + ", actual double, predicted double"
     for geo, fitted in seg.models.items():
         test = seg.rows.where((F.col("geounit") == geo) & (F.col("split") == "test"))
         scored = fitted.model.transform(test).select(
@@ -124,11 +127,13 @@ def _segment_predictions(seg: SegmentModels) -> DataFrame:
             F.col(seg.target).cast("double").alias("actual"), F.col("prediction").alias("predicted"),
         )
         parts.append(scored)
+    if not parts:
+        return seg.rows.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts)
 
 
 def _segment_backtest(seg: SegmentModels) -> DataFrame:
-    actual = seg.rows.where(F.col("geounit").isin(list(seg.models))).groupBy("geounit", "quarter").agg(
+    actual = seg.rows.groupBy("geounit", "quarter").agg(
         F.first("split").alias("split"), F.sum(seg.target).alias("actual")
     )
     predicted = _segment_predictions(seg).groupBy("geounit", "quarter").agg(F.sum("predicted").alias("predicted"))
