@@ -13,21 +13,22 @@ depends on order, and only through each row's predecessor.  The job finds
 it in two aggregation steps instead of one sorted window per activity, so
 no task ever has to sort all rows of a hot activity:
 
-1. Rows are grouped by (activity, start date).  Inside such a day bucket
-   every row starts on the same date ``d``, and the predecessor of every
-   row but the bucket's last is another bucket row, so the number of chain
-   starts inside the bucket is ``(k - 1) - (rows ending on d, not counting
-   the last row)``.  This is a plain mergeable aggregate with a map-side
-   partial step.
-2. The bucket rows, at most one per calendar day and activity, are ordered
-   per activity; a bucket's first row opens a chain unless the previous
-   bucket's last row ends on this bucket's date.
+1. Rows are summarised per (activity, start date, geounit) with a plain
+   mergeable hash aggregate and a map-side partial step.  Inside a day
+   bucket every row starts on the same date ``d``, and the predecessor of
+   every row but the bucket's last is another bucket row, so the number of
+   chain starts inside the bucket is ``(k - 1) - (rows ending on d, not
+   counting the last row)``.
+2. The summaries, a handful per calendar day and activity, are merged per
+   day and ordered per activity; a day's first row opens a chain unless
+   the previous day's last row ends on this day's date.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 ACTIVITY_DAYS_COLUMNS = ["geounit", "activity_id", "oa_start", "oa_end", "operating_days"]
 
@@ -49,23 +50,53 @@ def null_time_rows(journal: DataFrame) -> DataFrame:
     )
 
 
-def _row_order():
-    # Sort key of a row inside its activity: start, end, then geounit with
-    # nulls last (a struct compares nulls first, hence the null flag).
-    return F.struct(
-        F.col("start_ts"),
-        F.col("end_ts"),
-        F.col("geounit").isNull(),
-        F.col("geounit"),
-    )
+# Timestamps are microseconds since the epoch; the shift makes every value
+# Spark can hold (years 1 to 9999) a non-negative number below 2**59.
+_MICROS_SHIFT = 2**58
+_PAIR_BASE = 2**59
+
+
+def _micros(column, dtype: DataType):
+    """Microseconds since the epoch, on the column's own time scale."""
+    if isinstance(dtype, TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), column)
+    return F.unix_micros(column)
+
+
+def _from_micros(micros, dtype: DataType):
+    """The inverse of :func:`_micros`."""
+    if isinstance(dtype, TimestampNTZType):
+        return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_micros(micros)
+
+
+def _pair_key(first, second, dtype: DataType):
+    """An exact decimal that orders rows like the pair (first, second).
+
+    Aggregation buffers holding strings or structs force Spark into a
+    sort-based aggregate; a decimal keeps the map-side step a hash
+    aggregate while comparing exactly like the two timestamps in turn.
+    """
+    def shifted(column):
+        return (_micros(column, dtype) + F.lit(_MICROS_SHIFT)).cast("decimal(18,0)")
+
+    return (shifted(first) * F.lit(_PAIR_BASE).cast("decimal(18,0)") + shifted(second)).cast("decimal(38,0)")
+
+
+def _second_of_pair(key, dtype: DataType):
+    """The second timestamp of a :func:`_pair_key`."""
+    micros = (key % F.lit(_PAIR_BASE).cast("decimal(18,0)")).cast("bigint") - F.lit(_MICROS_SHIFT)
+    return _from_micros(micros, dtype)
 
 
 def day_bucket_summaries(journal: DataFrame) -> DataFrame:
-    """Mergeable per-(activity, start date) summaries of the usable rows.
+    """Mergeable per-(activity, start date, geounit) summaries of the usable rows.
 
-    Sums and counts add up, and the first and last rows are kept with their
-    sort keys, so summaries of any split of the rows merge exactly with
-    :func:`merge_day_buckets`.
+    Sums and counts add up, and the earliest and latest (start, end) pairs
+    are kept as exact decimal keys, so summaries of any split of the rows
+    merge exactly with :func:`merge_day_buckets`.  The geounit is part of
+    the grouping key rather than an aggregated value, which keeps every
+    buffer fixed-width and the partial aggregate hash-based.
     """
     rows = usable_journal_rows(journal).select(
         "activity_id",
@@ -75,51 +106,69 @@ def day_bucket_summaries(journal: DataFrame) -> DataFrame:
         F.to_date("start_ts").alias("sd"),
         F.to_date("end_ts").alias("ed"),
     )
-    order = _row_order()
-    return rows.groupBy("activity_id", "sd").agg(
+    key = _pair_key(F.col("start_ts"), F.col("end_ts"), rows.schema["end_ts"].dataType)
+    return rows.groupBy("activity_id", "sd", "geounit").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum(F.datediff("ed", "sd")).cast("bigint").alias("span"),
         F.count_if(F.col("ed") == F.col("sd")).alias("ends_same_day"),
-        F.max(order).alias("last_key"),
-        F.max_by(F.struct("ed", "end_ts"), order).alias("last_row"),
-        F.min(order).alias("first_key"),
-        F.min_by("geounit", order).alias("first_geounit"),
+        F.max(key).alias("last_key"),
+        F.min(key).alias("first_key"),
         F.min("start_ts").alias("first_start"),
     )
 
 
 def merge_day_buckets(summaries: DataFrame) -> DataFrame:
-    """Combine several summaries of the same (activity, start date) into one."""
-    return summaries.groupBy("activity_id", "sd").agg(
+    """Combine several summaries of the same (activity, start date, geounit)."""
+    return summaries.groupBy("activity_id", "sd", "geounit").agg(
         F.sum("k").alias("k"),
         F.sum("span").alias("span"),
         F.sum("ends_same_day").alias("ends_same_day"),
         F.max("last_key").alias("last_key"),
-        F.max_by("last_row", "last_key").alias("last_row"),
         F.min("first_key").alias("first_key"),
-        F.min_by("first_geounit", "first_key").alias("first_geounit"),
         F.min("first_start").alias("first_start"),
     )
 
 
 def days_from_buckets(buckets: DataFrame) -> DataFrame:
-    """Activity days from one summary row per (activity, start date).
+    """Activity days from the summaries of each (activity, start date, geounit).
 
-    A bucket's first row opens a chain unless the previous bucket's last row
-    ends on this bucket's date; the window runs over bucket rows, at most
-    one per calendar day of an activity.
+    The summaries are few per activity and calendar day, so they are
+    clustered by activity once; the day merge, the chain test against the
+    previous day and the per-activity totals all run on that clustering.
+    A day's first row opens a chain unless the previous day's last row ends
+    on this day's date.
     """
-    last_ed = F.col("last_row.ed")
-    last_ends_same_day = F.when(last_ed == F.col("sd"), 1).otherwise(0)
+    time_type = buckets.schema["first_start"].dataType
+    by_activity = buckets.repartition("activity_id")
+    day = Window.partitionBy("activity_id", "sd")
+    first_in_day = Window.partitionBy("activity_id", "sd").orderBy(
+        "first_key", F.col("geounit").isNull(), "geounit"
+    )
+    days = (
+        by_activity.select(
+            "activity_id",
+            "sd",
+            F.col("geounit").alias("first_geounit"),
+            F.sum("k").over(day).alias("k"),
+            F.sum("span").over(day).alias("span"),
+            F.sum("ends_same_day").over(day).alias("ends_same_day"),
+            _second_of_pair(F.max("last_key").over(day), time_type).alias("last_end"),
+            F.min("first_start").over(day).alias("first_start"),
+            F.row_number().over(first_in_day).alias("rank_in_day"),
+        )
+        .where(F.col("rank_in_day") == 1)
+        .withColumn("last_ed", F.to_date("last_end"))
+    )
+    last_ends_same_day = F.when(F.col("last_ed") == F.col("sd"), 1).otherwise(0)
     inner_starts = (F.col("k") - 1) - (F.col("ends_same_day") - last_ends_same_day)
     per_activity = Window.partitionBy("activity_id").orderBy("sd")
-    prev_last_ed = F.lag(last_ed).over(per_activity)
+    prev_last_ed = F.lag("last_ed").over(per_activity)
     head_starts = F.when(prev_last_ed.isNull() | (prev_last_ed != F.col("sd")), 1).otherwise(0)
-    chained = buckets.select(
+    chained = days.select(
         "activity_id",
         "sd",
         "span",
-        F.col("last_row.end_ts").alias("last_end"),
+        "last_end",
         "first_geounit",
         "first_start",
         (inner_starts + head_starts).alias("chains"),
