@@ -51,9 +51,10 @@ def checkpoint_dir(spark: SparkSession, local_fallback: bool = False) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``).  A cluster must name a folder every executor can
-    reach.  Only when nothing is set and ``local_fallback`` is true
-    (single-machine runs and tests) is a fresh temporary folder created and
-    registered.
+    reach.  Only when nothing is set, ``local_fallback`` is true and the
+    session runs in local mode (single-machine runs and tests) is a fresh
+    temporary folder created and registered; a cluster session without a
+    shared folder is an error, never a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -61,7 +62,7 @@ def checkpoint_dir(spark: SparkSession, local_fallback: bool = False) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
-    if not local_fallback:
+    if not (local_fallback and sc.master.startswith("local")):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
         )
