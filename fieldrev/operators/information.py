@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RARE = -1
+# Feature values are compared as tagged strings: "v" + value, "n" for a
+# missing value, and RARE for the pooled rare values, so no tag can collide
+# with a real value and every join key is non-null.
+RARE = "r"
+MISSING = "n"
+
+
+def _value_key(col: str):
+    return F.when(F.col(col).isNull(), F.lit(MISSING)).otherwise(F.concat(F.lit("v"), F.col(col).cast("string")))
 
 
 def quantile_bins(df: DataFrame, col: str, bins: int = 10, accuracy: int = 10_000) -> DataFrame:
@@ -33,14 +41,16 @@ def mutual_information(
     """(feature, mutual_information) in nats for each discrete feature.
 
     Values seen fewer than ``min_count`` times are pooled into one value, so
-    an id-like column cannot score by memorising rows.  The estimate is
+    an id-like column cannot score by memorising rows.  Only the grouping of
+    rows by value matters, so text columns score the same as any one-to-one
+    encoding of them, and a missing value is a category of its own.  The estimate is
     sum p(x, y) ln(p(x, y) / (p(x) p(y))) over the observed cells, computed
     from counts in a few aggregates; no cell list reaches the driver.
     """
     long = df.where(F.col(target_bin).isNotNull()).select(
         F.col(target_bin).alias("y"),
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("long").alias("x")) for c in features])
+            F.array(*[F.struct(F.lit(c).alias("feature"), _value_key(c).alias("x")) for c in features])
         ).alias("kv"),
     ).select("kv.feature", "kv.x", "y")
     # Count cells first: a map-side partial aggregate, so a value shared by

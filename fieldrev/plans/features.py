@@ -39,6 +39,8 @@ LEDGER_TEXT_COLUMNS = [
     "geounit", "sub_business_line", "account_category", "gl_account", "country",
     "customer_account", "profit_center", "ticket_number",
 ]
+# Stand-in for a missing ledger text value before encoding or scoring.
+LEDGER_FILL = "Unknown"
 
 
 def segment_rows(fact: DataFrame, geounits=SEGMENT_GEOUNITS) -> DataFrame:
@@ -83,7 +85,7 @@ def ledger_random_split(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 
 def encoded_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ledger_service_revenue(spark, data_dir)
-    return label_encode(lines, LEDGER_TEXT_COLUMNS).select(
+    return label_encode(lines, LEDGER_TEXT_COLUMNS, LEDGER_FILL).select(
         "posting_id", "month_date", *LEDGER_TEXT_COLUMNS, "revenue"
     )
 
@@ -93,8 +95,15 @@ def ledger_label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_ledger(spark, data_dir)
 
 
-def ledger_scores(encoded: DataFrame, k: int = 4, bins: int = 10) -> DataFrame:
-    binned = quantile_bins(encoded.where(F.col("revenue").isNotNull()), "revenue", bins)
+def ledger_scores(lines: DataFrame, k: int = 4, bins: int = 10) -> DataFrame:
+    """Mutual information of each ledger text column with binned revenue.
+
+    Scores depend only on which rows share a value, so the null-filled text
+    columns are scored directly; the rank codes would give the same scores
+    and need a dictionary build first.
+    """
+    filled = fill_categories(lines, LEDGER_TEXT_COLUMNS, LEDGER_FILL)
+    binned = quantile_bins(filled.where(F.col("revenue").isNotNull()), "revenue", bins)
     mi = mutual_information(binned, LEDGER_TEXT_COLUMNS, "revenue_bin")
     out = ranked(mi, [F.desc("mutual_information"), F.asc("feature")])
     return out.select("feature", "mutual_information", "rank", (F.col("rank") <= k).alias("selected"))
@@ -102,13 +111,15 @@ def ledger_scores(encoded: DataFrame, k: int = 4, bins: int = 10) -> DataFrame:
 
 def ledger_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information of each encoded ledger column with binned revenue; top four selected."""
-    return ledger_scores(encoded_ledger(spark, data_dir))
+    return ledger_scores(ledger_service_revenue(spark, data_dir))
 
 
 def ledger_features(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    encoded = encoded_ledger(spark, data_dir)
-    chosen = [r["feature"] for r in ledger_scores(encoded, k).where("selected").orderBy("rank").collect()]
-    return encoded.select("posting_id", *chosen, "revenue")
+    lines = ledger_service_revenue(spark, data_dir)
+    chosen = [r["feature"] for r in ledger_scores(lines, k).where("selected").orderBy("rank").collect()]
+    # Each column's codes come from its own dictionary, so encoding only the
+    # chosen columns gives the same codes as encoding all of them.
+    return label_encode(lines, chosen, LEDGER_FILL).select("posting_id", *chosen, "revenue")
 
 
 def ledger_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,16 @@ def test_mutual_information_of_copy_and_noise(spark):
     assert got["other"] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_mutual_information_of_text_with_missing_values(spark):
+    # A missing value is a category of its own; rare values pool together.
+    rows = [(i % 2, None if i % 2 else "x", "a" if i % 2 else "b", f"id{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "y int, gap string, text string, unique string")
+    got = {r.feature: r.mutual_information for r in mutual_information(df, ["gap", "text", "unique"], "y").collect()}
+    assert got["gap"] == pytest.approx(math.log(2))
+    assert got["text"] == pytest.approx(math.log(2))
+    assert got["unique"] == pytest.approx(0.0, abs=1e-12)
+
+
 def test_regression_metrics_closed_form(spark):
     df = spark.createDataFrame([("m", 1.0, 1.0), ("m", 2.0, 2.0), ("m", 3.0, 4.0)], "model string, actual double, predicted double")
     row = regression_metrics(df, ["model"]).first()
