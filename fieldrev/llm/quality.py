@@ -9,7 +9,6 @@ chunks that cover them whole, so their length doesn't bound memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -155,17 +154,16 @@ def fit_quality(labelled: DataFrame, text: str, label: str, max_per_class: int =
     return train([row["text"].encode() for row in sample], labels, share)
 
 
-def score_quality(docs: DataFrame, net: Network, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, score)`` for every row: the probability of label 1 for its whole text.  Null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+def quality_score(spark: SparkSession, net: Network, text: str = "text") -> Column:
+    """The probability of label 1 for the whole text in column ``text``.  Null counts as empty."""
+    shared = spark.sparkContext.broadcast(net)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [score_texts(shared.value, data, offsets) for _, data, offsets in text_blocks(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*scores, np.zeros(0)]))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [score_texts(shared.value, data, offsets) for _, data, offsets in text_blocks(texts)]
+        return pa.array(np.concatenate([*scores, np.zeros(0)]))
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double")
+    return score(F.col(text))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -182,8 +180,8 @@ def train_on_labels(spark: SparkSession, data_dir: str) -> Network:
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality score and verdict for every document."""
-    scores = score_quality(read_documents(spark, data_dir), train_on_labels(spark, data_dir))
-    return scores.select(
+    score = quality_score(spark, train_on_labels(spark, data_dir))
+    return read_documents(spark, data_dir).select("doc_id", score.alias("score")).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "score",

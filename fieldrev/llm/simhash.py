@@ -120,6 +120,25 @@ def near_duplicates(
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each_group(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the smallest ``doc_id`` stays.
+
+    Of rows that repeat that id, one stays.  Rows without an id can't be
+    told apart and all stay.
+    """
+    groups = near_duplicates(docs, shingle, max_bits, doc_id, text)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    first = staged(first.withColumnRenamed("doc_id", "first_id"), "representatives")
+    rows = lambda some: docs.join(some, docs[doc_id] == some["first_id"], "left_semi")
+    return (
+        rows(first.where("copies = 1"))
+        .unionByName(rows(first.where("copies > 1")).dropDuplicates([doc_id]))
+        .unionByName(docs.where(F.col(doc_id).isNull()))
+    )
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_documents(spark, data_dir))
