@@ -82,4 +82,8 @@ QUERIES = {
     "ticket_revenue_series_summary": reports.ticket_revenue_series_summary,
     "ledger_revenue_series_summary": reports.ledger_revenue_series_summary,
     "detail_group_summary": detail.detail_group_summary,
+    "activity_grain_counts": detail.activity_grain_counts,
+    "detail_null_counts": detail.detail_null_counts,
+    "ledger_revenue_null_counts": reports.ledger_revenue_null_counts,
+    "global_model_parameters": forecast.global_model_parameters,
 }

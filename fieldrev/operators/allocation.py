@@ -78,7 +78,8 @@ def ticket_fact(cleaned: DataFrame, activity_days: DataFrame) -> DataFrame:
     Rows are first reduced, map-side, to one row per (fact group, activity,
     well); only then are the per-activity shares joined, so a hot activity
     contributes a handful of pre-aggregated rows instead of all its ticket
-    rows.  Revenue is summed exactly as a two-decimal amount.  Rows without a
+    rows.  What is still heavy takes its share from a small broadcast table
+    and is dealt evenly over the join's tasks.  Revenue is summed exactly as a two-decimal amount.  Rows without a
     fiscal month are dropped after the shares are computed, so their share
     of the days is lost, as is their revenue.
     """
@@ -89,8 +90,16 @@ def ticket_fact(cleaned: DataFrame, activity_days: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("net_value").cast("decimal(20,2)")).alias("revenue"),
     )
-    with_days = per_activity.join(shares, "activity_id", "left").withColumn(
-        "days", F.col("n") * F.col("days_per_row")
+    heavy = hot_keys(counts, "activity_id", "ticket_rows").join(shares, "activity_id", "left").select(
+        F.col("activity_id").alias("heavy_id"), F.col("days_per_row").alias("heavy_days")
+    )
+    # A heavy row looks up a key of its own that no share has.
+    own_key = F.concat(F.lit("\0"), F.xxhash64(*FACT_KEYS, "well_name").cast("string"))
+    with_days = (
+        per_activity.join(F.broadcast(heavy), F.col("activity_id") == F.col("heavy_id"), "left")
+        .withColumn("activity_id", F.when(F.col("heavy_id").isNotNull(), own_key).otherwise(F.col("activity_id")))
+        .join(shares, "activity_id", "left")
+        .withColumn("days", F.col("n") * F.coalesce("heavy_days", "days_per_row"))
     )
     fact = with_days.groupBy(*FACT_KEYS).agg(
         F.count_distinct("well_name").alias("unique_well_count"),

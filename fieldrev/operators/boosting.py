@@ -8,16 +8,15 @@ parameters) reach the driver.
 
 Early stopping: MLlib cannot resume a fit, but a fit with the same seed
 and fewer trees repeats the first rounds of a longer one.  The tree budget
-therefore grows in doubling steps (or is the whole limit when that is at
-most four patiences) until the validation error has not improved for
-``patience`` rounds or the limit is reached, and the kept model is refitted
-with ``best_round + 1`` trees.
+therefore grows in doubling steps until the validation error has not
+improved for ``patience`` rounds or the limit is reached, and the kept model
+is refitted with ``best_round + 1`` trees.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
@@ -69,7 +68,8 @@ def feature_pipeline(categorical: list[str], numeric: list[str], label: str, smo
 
     Unseen or null categories map to the encoder's fallback (the training
     mean).  The SQL step adds ``0D`` to each encoding to drop its nominal
-    tag, which would otherwise make the trees treat it as a category.
+    tag, which would otherwise make the trees treat it as a category, and
+    rounds away what depends on the order in which a mean was summed.
     """
     stages = []
     if categorical:
@@ -86,7 +86,7 @@ def feature_pipeline(categorical: list[str], numeric: list[str], label: str, smo
                 smoothing=smoothing,
             )
         )
-    casts = [f"CAST({c}__te AS DOUBLE) + 0D AS {c}__num" for c in categorical]
+    casts = [f"ROUND(CAST({c}__te AS DOUBLE), 6) + 0D AS {c}__num" for c in categorical]
     casts += [f"CAST({c} AS DOUBLE) + 0D AS {c}__num" for c in numeric]
     stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(casts)} FROM __THIS__"))
     stages.append(
@@ -118,15 +118,15 @@ def _gbt(label: str, s: BoostSettings, trees: int) -> GBTRegressor:
 ROWS_PER_PARTITION = 250_000
 
 
-def _sized(frame: DataFrame) -> DataFrame:
-    """Cache ``frame`` with a partition count that follows its row count."""
-    n = frame.count()
-    spark = frame.sparkSession
-    most = max(1, spark.sparkContext.defaultParallelism)
-    parts = max(1, min(most, -(-n // ROWS_PER_PARTITION)))
-    if frame.rdd.getNumPartitions() > parts:
-        frame = frame.coalesce(parts)
-    return frame.cache()
+def _sized(frame: DataFrame, n: int) -> DataFrame:
+    """Cache the ``n`` rows of ``frame``, dealt and ordered by their content alone.
+
+    Row samples depend on a row's place in its partition, so the same rows
+    must always lie in the same places, whatever the cluster or the order in
+    which they come.
+    """
+    content = F.xxhash64(*frame.columns)
+    return frame.repartition(-(-n // ROWS_PER_PARTITION) or 1, content).sortWithinPartitions(content).cache()
 
 
 def _rmse_curve(model, frame: DataFrame) -> list[float]:
@@ -136,10 +136,17 @@ def _rmse_curve(model, frame: DataFrame) -> list[float]:
 def stopping_point(valid_curve: list[float], patience: int | None, limit: int) -> tuple[int, int]:
     """(best_round, last_round) of a validation curve under a patience rule.
 
-    The best round is the earliest lowest value; training stops once
-    ``patience`` rounds pass without a new best, or at the tree limit.
+    The curve is walked from its start.  Training stops once ``patience``
+    rounds pass without a new best, even if a later round would be better,
+    or at the tree limit.  If the curve is too short to tell, ``last_round``
+    lies beyond its end.
     """
-    best = min(range(len(valid_curve)), key=lambda i: (valid_curve[i], i))
+    best = 0
+    for i, error in enumerate(valid_curve):
+        if patience is not None and i > best + patience:
+            break
+        if error < valid_curve[best]:
+            best = i
     last = limit - 1 if patience is None else min(best + patience, limit - 1)
     return best, last
 
@@ -153,32 +160,37 @@ def fit_boosted(
     label: str,
     settings: BoostSettings,
     keep_best: bool = True,
+    refit_rows: DataFrame | None = None,
 ) -> FittedBoost:
     """Fit on ``fit_rows``; stop on ``valid_rows`` when a patience is set.
 
     Without a patience the full budget is fitted.  The returned curves hold
     one value per round run, ``0`` to ``last_round``.  With ``keep_best``
     false only the curves are wanted (a search trial), so the model is not
-    refitted down to its best round.
+    refitted down to its best round.  With ``refit_rows`` the kept model is
+    fitted on those rows, with the number of trees found here.
     """
     feats = feature_pipeline(categorical, numeric, label, settings.smoothing).fit(fit_rows)
-    xf = _sized(feats.transform(fit_rows).select("features", label))
-    xv = _sized(feats.transform(valid_rows if valid_rows is not None else fit_rows).select("features", label))
+    valid_rows = fit_rows if valid_rows is None else valid_rows
+    xf = _sized(feats.transform(fit_rows).select("features", label), fit_rows.count())
+    xv = _sized(feats.transform(valid_rows).select("features", label), valid_rows.count())
     try:
         limit = settings.max_trees
         patience = settings.patience
-        if patience is None or limit <= 4 * patience:
-            budget = limit
-        else:
-            budget = 2 * patience + 1
+        budget = limit if patience is None else min(limit, 2 * patience + 1)
         while True:
             gbt = _gbt(label, settings, budget).fit(xf)
             valid = _rmse_curve(gbt, xv)
             best, last = stopping_point(valid, patience, limit)
-            if patience is None or best + patience < budget or budget >= limit:
+            if last < budget:
                 break
             budget = min(limit, 2 * budget)
-        if patience is None or not keep_best or gbt.getNumTrees == best + 1:
+        if refit_rows is not None:
+            feats = feature_pipeline(categorical, numeric, label, settings.smoothing).fit(refit_rows)
+            xr = _sized(feats.transform(refit_rows).select("features", label), refit_rows.count())
+            kept = _gbt(label, settings, best + 1).fit(xr)
+            xr.unpersist()
+        elif patience is None or not keep_best or gbt.getNumTrees == best + 1:
             kept = gbt
         else:
             kept = _gbt(label, settings, best + 1).fit(xf)
@@ -204,10 +216,6 @@ def fit_boosted(
     )
 
 
-def with_budget(settings: BoostSettings, **changes) -> BoostSettings:
-    return replace(settings, **changes)
-
-
 def regression_metrics(scored: DataFrame, keys: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """n, RMSE and R^2 per group; R^2 is null when every actual is equal.
 

@@ -180,11 +180,13 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     values.
     """
     fields = df.schema.fields
+    # Adding 0 turns -0.0 into 0.0, which is the same number but another text.
+    value = lambda f: F.col(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else F.col(f.name)
     pairs = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"))
+                    F.struct(F.lit(f.name).alias("column_name"), value(f).cast("string").alias("v"))
                     for f in fields
                 ]
             )

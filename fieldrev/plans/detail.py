@@ -48,6 +48,21 @@ def activity_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*DETAIL_KEYS, "revenue", "well_count", "detail_rows")
 
 
+def activity_grain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many activities are spread over several detail rows, and how many rows they have."""
+    spread = detail_rows_per_activity(ticket_detail_groups(spark, data_dir)).where("detail_rows >= 2")
+    return spread.agg(
+        F.count(F.lit(1)).alias("activities"), F.coalesce(F.sum("detail_rows"), F.lit(0)).alias("detail_rows")
+    )
+
+
+def detail_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in each column of the detail table."""
+    from fieldrev.operators.profiling import null_counts
+
+    return null_counts(ticket_detail_groups(spark, data_dir))
+
+
 def top_activities(detail: DataFrame, k: int = 10) -> DataFrame:
     counts = detail_rows_per_activity(detail)
     return ranked(counts, [F.desc("detail_rows"), F.asc("activity_id")], limit=k).select(

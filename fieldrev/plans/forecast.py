@@ -67,12 +67,12 @@ def _memo(spark: SparkSession, data_dir: str, what: str, build):
 
 
 def _fit_valid(train: DataFrame, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Earliest 80 % of training rows fit, the latest 20 % validate."""
+    """Earliest 80 % of training rows fit, the latest 20 % validate; too few rows do both."""
     parts = ordered_split(train, "fiscal_month", FACT_KEYS, fraction).cache()
     fit = parts.where(F.col("part") == "fit").drop("part")
     valid = parts.where(F.col("part") == "valid").drop("part")
-    if valid.isEmpty():
-        valid = fit
+    if fit.isEmpty() or valid.isEmpty():
+        return train, train
     return fit, valid
 
 
@@ -212,7 +212,8 @@ def global_model(spark: SparkSession, data_dir: str) -> GlobalModel:
             max_trees=GLOBAL_FINAL_TREES, learning_rate=best["learning_rate"], max_depth=best["max_depth"],
             subsample=best["subsample"], patience=GLOBAL_PATIENCE, seed=SEARCH_SEED,
         )
-        final = fit_boosted("global", train, valid, cats, nums, GLOBAL_TARGET, final_settings)
+        # The number of trees is found on rows that the trees don't see; then all training rows count.
+        final = fit_boosted("global", fit, valid, cats, nums, GLOBAL_TARGET, final_settings, refit_rows=train)
         return GlobalModel(rows, pilot, selected, trials, final)
 
     return _memo(spark, data_dir, "global", build)
@@ -340,6 +341,22 @@ def save_global_model(spark: SparkSession, data_dir: str, path: str | None = Non
     return path
 
 
+def _parameters(model: PipelineModel) -> list[tuple[int, str, str, str]]:
+    """(stage, kind, parameter, value) of every parameter of every stage."""
+    return [
+        (i, type(stage).__name__, p.name, str(stage.getOrDefault(p)))
+        for i, stage in enumerate(model.stages)
+        for p in stage.params
+        if stage.isDefined(p)
+    ]
+
+
+def global_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter of every stage of the tuned global model."""
+    rows = _parameters(global_model(spark, data_dir).final.model)
+    return spark.createDataFrame(rows, "stage int, kind string, parameter string, value string")
+
+
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the global model, reload it and compare its test predictions and parameters."""
     gm = global_model(spark, data_dir)
@@ -350,12 +367,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     a = gm.final.model.transform(test).select(*FACT_KEYS, F.col("prediction").alias("a"))
     b = reloaded.transform(test).select(*FACT_KEYS, F.col("prediction").alias("b"))
     diff = a.join(b, FACT_KEYS, "inner")
-    saved_gbt, loaded_gbt = gm.final.model.stages[-1], reloaded.stages[-1]
-    same = all(
-        saved_gbt.getOrDefault(p) == loaded_gbt.getOrDefault(loaded_gbt.getParam(p.name))
-        for p in saved_gbt.params
-        if saved_gbt.isDefined(p)
-    ) and len(saved_gbt.trees) == len(loaded_gbt.trees)
+    loaded_gbt = reloaded.stages[-1]
+    same = _parameters(gm.final.model) == _parameters(reloaded)
     summary = diff.agg(
         F.count(F.lit(1)).alias("rows_scored"),
         F.coalesce(F.max(F.abs(F.col("a") - F.col("b"))), F.lit(0.0)).alias("max_abs_difference"),

@@ -113,6 +113,11 @@ def ledger_revenue_series_summary(spark: SparkSession, data_dir: str) -> DataFra
     return describe(ledger_revenue_report(spark, data_dir), ["revenue"])
 
 
+def ledger_revenue_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in each column of the monthly ledger service-revenue series."""
+    return null_counts(ledger_revenue_report(spark, data_dir))
+
+
 def ledger_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-geounit table of service revenue; absent cells stay null."""
     monthly = ledger_revenue_report(spark, data_dir)

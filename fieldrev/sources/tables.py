@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from fieldrev.sources.schemas import TABLES
 
@@ -38,15 +38,14 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file.
 
-    With ``schema`` the columns are cast by position-independent header name;
-    without it every column is read as text (no type guessing, so ids stay
-    strings).  ``null_values`` lists extra tokens read as missing; only empty
-    cells are missing by default.
+    With ``schema`` the columns are cast by position-independent header name,
+    and a column that the file lacks raises an error; without it every column
+    is read as text (no type guessing, so ids stay strings).  Dates and times
+    follow ``timestamp_format``, such as ``dd/MM/yyyy HH:mm``, if it is given.
+    ``null_values`` lists extra tokens read as missing; only empty cells are
+    missing by default.  Quoted cells may hold quotes and line breaks.
     """
-    options = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
-    if timestamp_format:
-        options["timestampNTZFormat"] = timestamp_format
-    raw = spark.read.options(**options).csv(path)
+    raw = spark.read.options(header="true", escape='"', multiLine="true").csv(path)
     if null_values:
         raw = raw.select(
             [
@@ -56,12 +55,15 @@ def read_csv(
         )
     if schema is None:
         return raw
+    missing = [name for name in schema.names if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     cols = []
     for field in schema.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        value = F.col(field.name)
+        if timestamp_format and isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType)):
+            value = F.to_timestamp_ntz(value, F.lit(timestamp_format))
+        cols.append(value.cast(field.dataType).alias(field.name))
     return raw.select(cols)
 
 
@@ -79,7 +81,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as headed CSV, replacing any earlier output."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("overwrite").options(header="true", escape='"').csv(path)
     return path
 
 

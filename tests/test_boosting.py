@@ -6,7 +6,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from fieldrev.operators.boosting import BoostSettings, fit_boosted, regression_metrics
+from fieldrev.operators.boosting import BoostSettings, fit_boosted, regression_metrics, stopping_point
 
 
 def planted(spark, n=600, seed=5):
@@ -48,3 +48,24 @@ def test_same_seed_same_predictions(spark):
     a = fit_boosted("a", df, None, ["rig"], ["wells"], "y", s).model.transform(df).select("id", "prediction")
     b = fit_boosted("b", df, None, ["rig"], ["wells"], "y", s).model.transform(df).select("id", F.col("prediction").alias("p2"))
     assert a.join(b, "id").where(F.col("prediction") != F.col("p2")).count() == 0
+
+
+def test_patience_ends_at_the_first_exhausted_run():
+    late_minimum = [3.0, 2.0] + [2.5] * 40 + [1.0] * 5
+    assert stopping_point(late_minimum, 20, 1000) == (1, 21)
+    assert stopping_point(late_minimum, None, 47) == (42, 46)
+    assert stopping_point([3.0, 2.0, 1.0], 20, 1000) == (2, 22)
+
+
+def test_row_order_does_not_change_predictions(spark):
+    df = planted(spark, n=300)
+    s = BoostSettings(max_trees=6, learning_rate=0.3, max_depth=3, subsample=0.6)
+    fit = lambda rows: fit_boosted("m", rows, None, ["rig"], ["wells"], "y", s).model.transform(df).select("id", "prediction")
+    other = fit(df.orderBy(F.desc("y")).repartition(5)).withColumnRenamed("prediction", "other")
+    assert fit(df).join(other, "id").where(F.abs(F.col("prediction") - F.col("other")) > 1e-6).count() == 0
+
+
+def test_one_training_row_fits(spark):
+    row = planted(spark, n=1)
+    fitted = fit_boosted("m", row, row, ["rig"], ["wells"], "y", BoostSettings(max_trees=5, patience=2), refit_rows=row)
+    assert fitted.model.transform(row).first()["prediction"] == row.first()["y"]
