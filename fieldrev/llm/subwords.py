@@ -49,12 +49,12 @@ class Subwords:
         self.max_known, self.known = max_known, {}
 
     def distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefix: bytes = b"") -> tuple:
-        """Ids of the distinct spans one after the other, how many each has, and which of them each span is.
+        """Ids of the distinct spans one after the other, how many each has, which of them each span is, and their hashes.
 
         ``prefix`` goes before each span.
         """
-        keys, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        keys, raw = keys.tolist(), data.tobytes()
+        hashes, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        keys, raw = hashes.tolist(), data.tobytes()
         new = [(k, i) for k, i in zip(keys, first.tolist()) if k not in self.known]
         if len(self.known) + len(new) > self.max_known:
             self.known = {k: self.known[k] for k in keys if k in self.known}
@@ -64,10 +64,10 @@ class Subwords:
         lists = [self.known[k] for k in keys]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
         flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))
-        return flat, sizes, which
+        return flat, sizes, which, hashes
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all spans one after the other, and how many each span has."""
-        flat, sizes, which = self.distinct(data, starts, ends)
+        flat, sizes, which, _ = self.distinct(data, starts, ends)
         counts = sizes[which]
         return flat[flat_ranges((np.cumsum(sizes) - sizes)[which], counts)], counts
