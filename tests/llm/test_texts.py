@@ -128,3 +128,11 @@ def test_language_scores_match_plain_counts(spark, tokenizer):
         assert got[i]["score"] < 0
     assert attention_lm.score_documents(df.limit(0), training, tokenizer).count() == 0
     assert attention_lm.score_documents(df.limit(3), training.limit(0), tokenizer).count() == 3
+
+
+def test_rare_words_keep_their_learnt_continuations(spark, tokenizer):
+    df = docs(spark, [f"the quixotic{i % 9} zymurgist{i % 5} rows upriver" for i in range(40)])
+    few, all_words = (
+        [r["score"] for r in attention_lm.score_documents(df, df, tokenizer, max_frequent=n).orderBy("doc_id").collect()] for n in (2, 1000)
+    )
+    assert few == pytest.approx(all_words, rel=1e-5)
