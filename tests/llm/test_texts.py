@@ -136,3 +136,13 @@ def test_rare_words_keep_their_learnt_continuations(spark, tokenizer):
         [r["score"] for r in attention_lm.score_documents(df, df, tokenizer, max_frequent=n).orderBy("doc_id").collect()] for n in (2, 1000)
     )
     assert few == pytest.approx(all_words, rel=1e-5)
+
+
+def test_the_end_of_a_long_text_is_learnt_from(spark, tokenizer):
+    # Both corpora have the same words and the same first 4,900 characters.
+    start, probe = "so it is " * 545, docs(spark, ["left left left left right right right right " * 8])
+    ends = ["left right " * 320, "left left left left right right right right " * 80]
+    mixed, runs = (
+        attention_lm.score_documents(probe, docs(spark, [start + end] * 12), tokenizer).first()["score"] for end in ends
+    )
+    assert runs > mixed + 2
