@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import numpy as np
@@ -165,11 +164,37 @@ def train(ordinary: list[str], copies: int = 40, epochs: int = 30, seed: int = 3
     return model._replace(temperature=min(np.geomspace(0.25, 8, 21).tolist(), key=loss)) if kept_back else model
 
 
-def template_likeness(line: str, family: str) -> float:
-    """The share of words that ``line`` has in common, in order, with the nearest template of ``family``."""
-    split = lambda text: re.findall(r"[^\W_]+", text.lower())
-    words = split(line)
-    return max(SequenceMatcher(None, words, split(t), autojunk=False).ratio() for t in TEMPLATES[family])
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _shared_in_order(template: list[str], words: list[str]) -> float:
+    """The largest share of ``template`` that a stretch of ``words`` holds in order.
+
+    Each word that the stretch has too many takes off half a word, so scattered
+    words make no notice.
+    """
+    # best[i]: the highest score of a stretch that ends here and has been compared with the first i template words.
+    best, top = [0.0] * (len(template) + 1), 0.0
+    for word in words:
+        before, diagonal = best, 0.0
+        best = [0.0]
+        for i, wanted in enumerate(template, 1):
+            score = max(before[i] - 0.5, best[i - 1], diagonal + (word == wanted))
+            diagonal = before[i]
+            best.append(max(score, 0.0))
+        top = max(top, best[-1])
+    return top / len(template)
+
+
+def template_likeness(line: str, family: str, least: float = 0.0) -> float:
+    """The share of the nearest template of ``family`` that a stretch of ``line`` has in order; text around it is free.
+
+    Templates that can't reach ``least`` count as 0.
+    """
+    words = _words(line)
+    there, templates = set(words), map(_words, TEMPLATES[family])
+    return max((_shared_in_order(t, words) for t in templates if sum(w in there for w in t) >= least * len(t)), default=0.0)
 
 
 def fit_licenses(docs: DataFrame, text: str = "text", max_lines: int = 2000, max_chars: int = 400) -> Classifier:
@@ -177,7 +202,7 @@ def fit_licenses(docs: DataFrame, text: str = "text", max_lines: int = 2000, max
     first = F.element_at(F.split(text, "\n"), -1)
     rows = docs.where(F.length(text) > 0).select(F.substring(first, 1, max_chars).alias("line")).limit(max_lines).collect()
     lines = [row["line"] for row in rows]
-    return train([x for x in lines if max(template_likeness(x, name) for name in FAMILIES) < 0.5])
+    return train([x for x in lines if max(template_likeness(x, name, 0.5) for name in FAMILIES) < 0.5])
 
 
 def scan_licenses(
@@ -204,7 +229,7 @@ def scan_licenses(
                 for k in np.flatnonzero(found.argmax(axis=1) < len(FAMILIES)) if len(found) else []:
                     notice = data[bounds[k] : bounds[k + 1]].tobytes().decode("utf-8", "replace").strip()
                     family = FAMILIES[found[k].argmax()]
-                    alike = template_likeness(notice, family)
+                    alike = template_likeness(notice, family, least_likeness)
                     if alike >= least_likeness:
                         doc = int(np.searchsorted(offsets, bounds[k], "right")) - 1
                         number = np.searchsorted(feeds, bounds[k], "right") - np.searchsorted(feeds, offsets[doc], "right")

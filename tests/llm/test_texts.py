@@ -110,6 +110,15 @@ def test_licence_notices_are_placed(spark):
     assert license_scan.scan_licenses(df.limit(0), model).count() == 0
 
 
+def test_licence_notices_are_found_on_long_lines(spark):
+    around = "The small tool that we wrote last summer for sorting photographs of our travels is now finished and "
+    lines = [around + "released under the MIT License.", " ".join([license_scan.TEMPLATES["Apache"][1], *[around] * 3]), around * 4]
+    model = license_scan.train([f"some plain words {i} of a text" for i in range(100)])
+    got = [(r["doc_id"], r["family"]) for r in license_scan.scan_licenses(docs(spark, lines), model).collect()]
+    assert got == [(0, "MIT"), (1, "Apache")]
+    assert all(license_scan.template_likeness(x, name) < 0.6 for x in license_scan.ORDINARY for name in license_scan.FAMILIES)
+
+
 def test_language_scores_match_plain_counts(spark, tokenizer):
     texts = [*TEXTS, *["the river runs to the sea and the hills"] * 30]
     df = docs(spark, texts)
