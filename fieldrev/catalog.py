@@ -78,6 +78,8 @@ QUERIES = {
     "regression_metrics": forecast.model_regression_metrics,
     "split_boundary_predictions": forecast.split_boundary_predictions,
     "model_save_reload": forecast.model_save_reload,
+    "double_counted_days": journal.double_counted_days,
+    "activity_days_by_fiscal_month": journal.activity_days_by_fiscal_month,
     "cleaned_ticket_null_counts": reports.cleaned_ticket_null_counts,
     "ticket_revenue_series_summary": reports.ticket_revenue_series_summary,
     "ledger_revenue_series_summary": reports.ledger_revenue_series_summary,

@@ -26,10 +26,12 @@ no task ever has to sort all rows of a hot activity:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
+from fieldrev.functions.dates import FISCAL_CUTOFF_DAY, fiscal_month
+
 ACTIVITY_DAYS_COLUMNS = ["geounit", "activity_id", "oa_start", "oa_end", "operating_days"]
 
 
@@ -129,12 +131,12 @@ def merge_day_buckets(summaries: DataFrame) -> DataFrame:
     )
 
 
-def days_from_buckets(buckets: DataFrame) -> DataFrame:
-    """Activity days from the summaries of each (activity, start date, geounit).
+def chained_days(buckets: DataFrame) -> DataFrame:
+    """One row per activity and start date, with the number of ``chains`` that start there.
 
     The summaries are few per activity and calendar day, so they are
     clustered by activity once; the day merge, the chain test against the
-    previous day and the per-activity totals all run on that clustering.
+    previous day and any per-activity totals all run on that clustering.
     A day's first row opens a chain unless the previous day's last row ends
     on this day's date.
     """
@@ -164,7 +166,7 @@ def days_from_buckets(buckets: DataFrame) -> DataFrame:
     per_activity = Window.partitionBy("activity_id").orderBy("sd")
     prev_last_ed = F.lag("last_ed").over(per_activity)
     head_starts = F.when(prev_last_ed.isNull() | (prev_last_ed != F.col("sd")), 1).otherwise(0)
-    chained = days.select(
+    return days.select(
         "activity_id",
         "sd",
         "span",
@@ -173,7 +175,11 @@ def days_from_buckets(buckets: DataFrame) -> DataFrame:
         "first_start",
         (inner_starts + head_starts).alias("chains"),
     )
-    return chained.groupBy("activity_id").agg(
+
+
+def days_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Activity days from the summaries of each (activity, start date, geounit)."""
+    return chained_days(buckets).groupBy("activity_id").agg(
         F.min_by("first_geounit", "sd").alias("geounit"),
         F.min("first_start").alias("oa_start"),
         F.max_by("last_end", "sd").alias("oa_end"),
@@ -190,3 +196,80 @@ def operating_days(journal: DataFrame) -> DataFrame:
     :func:`null_time_rows`).  The result does not depend on input order.
     """
     return days_from_buckets(day_bucket_summaries(journal))
+
+
+def covered_days(journal: DataFrame) -> DataFrame:
+    """(activity_id, calendar_days): the distinct dates that an activity's intervals cover.
+
+    An interval covers its start date, its end date and all between; one that
+    ends on an earlier date covers none.  Only the latest end date of each
+    start date matters, so rows are reduced to one per activity and start
+    date before they are put in order.  Each then adds the dates after all
+    earlier ends.
+    """
+    spans = (
+        usable_journal_rows(journal)
+        .select("activity_id", F.to_date("start_ts").alias("sd"), F.to_date("end_ts").alias("ed"))
+        .where(F.col("ed") >= F.col("sd"))
+        .groupBy("activity_id", "sd")
+        .agg(F.max("ed").alias("ed"))
+    )
+    earlier = Window.partitionBy("activity_id").orderBy("sd").rowsBetween(Window.unboundedPreceding, -1)
+    first_new = F.greatest("sd", F.date_add(F.max("ed").over(earlier), 1))
+    added = F.greatest(F.datediff("ed", first_new) + 1, F.lit(0))
+    return spans.select("activity_id", added.alias("added")).groupBy("activity_id").agg(
+        F.sum("added").cast("bigint").alias("calendar_days")
+    )
+
+
+def operating_days_by_month(journal: DataFrame) -> DataFrame:
+    """Each activity's operating days split over the fiscal months they fall in.
+
+    A chain counts the dates from its first start to its last end, or takes
+    off those between if it ends before it starts.  Since a row starts on the
+    date its predecessor ends, this is the same as one day at each chain's
+    start plus the dates after each row's start up to its end.  Every row
+    therefore opens a run of days at its start and closes one at its end.  Runs
+    are netted per activity and month, so no chain is ever put together.
+
+    Returns ``activity_id``, ``geounit`` (the activity's first),
+    ``fiscal_month`` and ``operating_days``, without months that sum to 0.
+    """
+    chained = chained_days(day_bucket_summaries(journal))
+    turns = F.array(
+        F.struct(F.to_date("start_ts").alias("day"), F.lit(1).alias("runs")),
+        F.struct(F.to_date("end_ts").alias("day"), F.lit(-1).alias("runs")),
+    )
+    month = fiscal_month("day")
+    turned = usable_journal_rows(journal).select("activity_id", F.inline(turns)).select(
+        "activity_id", month.alias("fiscal_month"), "runs", (F.col("runs") * F.datediff(_last_day(month), "day")).alias("days")
+    )
+    starts = chained.select(
+        "activity_id", fiscal_month("sd").alias("fiscal_month"), F.lit(0).alias("runs"), F.col("chains").alias("days")
+    )
+    months = turned.unionByName(starts).groupBy("activity_id", "fiscal_month").agg(
+        F.sum("runs").alias("runs"), F.sum("days").alias("days")
+    )
+    order = Window.partitionBy("activity_id").orderBy("fiscal_month")
+    running = months.withColumn("open", F.sum("runs").over(order)).withColumn("next", F.lead("fiscal_month").over(order))
+    counted = F.struct("fiscal_month", (F.col("days") + (F.col("open") - F.col("runs")) * _length("fiscal_month")).alias("operating_days"))
+    after = F.add_months("fiscal_month", 1)
+    between = F.transform(
+        F.sequence(after, F.add_months("next", -1), F.expr("interval 1 month")),
+        lambda m: F.struct(m.alias("fiscal_month"), (F.col("open") * _length(m)).alias("operating_days")),
+    )
+    # Runs that stay open fill the months up to the next turn.
+    rows = F.when((F.col("open") != 0) & (F.col("next") > after), F.concat(F.array(counted), between)).otherwise(F.array(counted))
+    days = running.select("activity_id", F.inline(rows)).where("operating_days != 0")
+    geounits = chained.groupBy("activity_id").agg(F.min_by("first_geounit", "sd").alias("geounit"))
+    return days.join(geounits, "activity_id").select("activity_id", "geounit", "fiscal_month", "operating_days")
+
+
+def _last_day(month) -> Column:
+    """The last date of a fiscal month."""
+    return F.date_add(month, FISCAL_CUTOFF_DAY - 1)
+
+
+def _length(month) -> Column:
+    """The number of dates in a fiscal month."""
+    return F.datediff(_last_day(month), _last_day(F.add_months(month, -1)))

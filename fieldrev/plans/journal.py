@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrev.functions import duration_days
-from fieldrev.operators.intervals import null_time_rows, operating_days
+from fieldrev.operators.intervals import covered_days, null_time_rows, operating_days, operating_days_by_month
 from fieldrev.sources import read_table, write_table
 
 
@@ -36,6 +36,18 @@ def operating_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_duration(journal_operating_days(spark, data_dir))
 
 
+def double_counted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating days beside the distinct dates they cover: what overlapping and re-entered intervals add."""
+    counted = journal_operating_days(spark, data_dir).select("activity_id", "geounit", "operating_days")
+    both = counted.join(covered_days(journal(spark, data_dir)), "activity_id", "left").na.fill(0, ["calendar_days"])
+    return both.withColumn("difference", F.col("operating_days") - F.col("calendar_days"))
+
+
+def activity_days_by_fiscal_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each activity's operating days in the fiscal months they fall in, not all in the month of its start."""
+    return operating_days_by_month(journal(spark, data_dir))
+
+
 def run_journal_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the activity-days table under ``out_dir`` and report what was set aside.
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from fieldrev.operators.intervals import null_time_rows, operating_days
+from fieldrev.operators.intervals import covered_days, null_time_rows, operating_days, operating_days_by_month
 
 SCHEMA = "entry_id long, activity_id string, geounit string, start_ts timestamp_ntz, end_ts timestamp_ntz, logged_at timestamp_ntz"
 
@@ -84,3 +84,49 @@ def test_matches_chain_walk_on_random_rows_in_any_order(spark):
             for r in operating_days(frame).collect()
         }
         assert got == expected
+
+
+def plain_days(rows):
+    """Dates of every chain and interval, counted one by one: by fiscal month, and distinct ones."""
+    months, covered, by_act = {}, {}, {}
+    for a, g, s, e in rows:
+        by_act.setdefault(a, []).append((s, e, g is None, g or ""))
+    one = dt.timedelta(days=1)
+
+    def count(a, first, last, n):
+        while first <= last:
+            month = first.replace(day=1) if first.day <= 25 else (first.replace(day=1) + 31 * one).replace(day=1)
+            months[a, month] = months.get((a, month), 0) + n
+            first += one
+
+    for a, items in by_act.items():
+        dates = [(s.date(), e.date()) for s, e, _, _ in sorted(items)]
+        covered[a] = len({s + i * one for s, e in dates for i in range((e - s).days + 1)})
+        first = None
+        for i, (s, e) in enumerate(dates):
+            first = s if first is None else first
+            if i + 1 == len(dates) or dates[i + 1][0] != e:
+                count(a, first, e, 1)
+                count(a, e + one, first - one, -1)
+                first = None
+    return {key: n for key, n in months.items() if n}, covered
+
+
+def test_days_by_month_and_distinct_days_match_a_plain_count(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(1500):
+        a = "hot" if rng.random() < 0.3 else f"a{rng.randrange(300)}"
+        s = dt.datetime(2023, 11, 1) + dt.timedelta(hours=rng.randrange(24 * 200))
+        rows.append((a, rng.choice(["APG", None]), s, s + dt.timedelta(hours=rng.choice([5, 30, 24 * 70, -40, -24 * 50]))))
+    rows += rows[:50]  # re-entered
+    months, covered = plain_days(rows)
+    df = spark.createDataFrame([(i, *row, t(3, 1)) for i, row in enumerate(rows)], SCHEMA).repartition(5)
+    got = operating_days_by_month(df).collect()
+    assert {(r.activity_id, r.fiscal_month): r.operating_days for r in got} == months and len(got) == len(months)
+    # An activity whose intervals are all reversed covers no date.
+    assert {r.activity_id: r.calendar_days for r in covered_days(df).collect()} == {a: n for a, n in covered.items() if n}
+    total = {}
+    for (a, _), n in months.items():
+        total[a] = total.get(a, 0) + n
+    assert {r.activity_id: r.operating_days for r in operating_days(df).collect() if r.operating_days} == {a: n for a, n in total.items() if n}
