@@ -40,26 +40,32 @@ def integral(schedule: Schedule) -> float:
     return sum((t1 - t0) * (w0 + w1) / 2 for (t0, w0), (t1, w1) in zip(schedule, schedule[1:]))
 
 
-def time_of_demand(share: Column, schedule: Schedule) -> Column:
-    """The time by which ``share`` (0 to 1) of a source's words is wanted: the running integral's inverse."""
-    wanted = share * F.lit(integral(schedule))
-    found, before = F.lit(1.0), integral(schedule)
-    for (t0, w0), (t1, w1) in reversed(list(zip(schedule, schedule[1:]))):
+def segments(schedule: Schedule) -> Column:
+    """A schedule's lines, scaled to an area of 1, each with the area ``before`` it."""
+    total, before, lines = integral(schedule), 0.0, []
+    for (t0, w0), (t1, w1) in zip(schedule, schedule[1:]):
         area = (t1 - t0) * (w0 + w1) / 2
-        before -= area
-        if not area:
-            continue
-        rest = F.greatest(wanted - F.lit(before), F.lit(0.0))
-        slope = (w1 - w0) / (t1 - t0)
-        # The root of w0 * s + slope * s^2 / 2 = rest that also holds for a flat line.
-        root = F.sqrt(F.greatest(F.lit(w0 * w0) + F.lit(2 * slope) * rest, F.lit(0.0)))
-        step = F.when(rest > 0, F.lit(2.0) * rest / (F.lit(w0) + root)).otherwise(0.0)
-        found = F.when(wanted < F.lit(before + area), F.least(F.lit(t0) + step, F.lit(t1))).otherwise(found)
-    return found
+        if area:
+            line = {"before": before / total, "start": t0, "end": t1, "weight": w0 / total, "slope": (w1 - w0) / (t1 - t0) / total}
+            lines.append(F.struct(*[F.lit(float(value)).alias(name) for name, value in line.items()]))
+        before += area
+    return F.array(*lines)
+
+
+def time_of_demand(share: Column, lines: Column) -> Column:
+    """The time by which ``share`` (0 to 1) of a source's words is wanted: the running integral's inverse.
+
+    ``lines`` are the schedule's :func:`segments`.
+    """
+    line = F.try_element_at(F.filter(lines, lambda x: x["before"] <= share), F.lit(-1))
+    rest = share - line["before"]
+    # The root of weight * t + slope * t^2 / 2 = rest that also holds for a flat line.
+    root = F.sqrt(F.greatest(line["weight"] * line["weight"] + line["slope"] * rest * 2, F.lit(0.0)))
+    return F.least(line["start"] + F.coalesce(F.try_divide(rest * 2, line["weight"] + root), F.lit(0.0)), line["end"])
 
 
 def source_targets(totals: DataFrame, schedules: Sequence[Schedule], volume: float, max_repeats: int) -> DataFrame:
-    """Add ``cycle`` (which schedule), ``target`` and nothing else to one row per source with its ``source_size``.
+    """Add ``lines`` (the schedule) and ``target`` to one row per source with its ``source_size``.
 
     Sources take the schedules in turn, by code point with null last, and
     share ``volume`` times all words by weight.  A target stops at
@@ -91,7 +97,8 @@ def source_targets(totals: DataFrame, schedules: Sequence[Schedule], volume: flo
             break
         full, level = now["full"], max(level, now["left"] / now["open"])
     target = F.col("most") if not now["open"] else F.least(F.col("most"), F.col("weight") * F.lit(level))
-    return sources.withColumn("target", target).drop("weight", "most")
+    lines = F.get(F.array(*map(segments, schedules)), F.col("cycle"))
+    return sources.withColumn("target", target).withColumn("lines", lines).drop("weight", "most", "cycle")
 
 
 def plan_curriculum(
@@ -143,18 +150,17 @@ def plan_curriculum(
         Window.unboundedPreceding, -1
     )
     laid = rows.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))).join(starts, ["source_key", "bucket"])
-    first = F.col("bucket_start") + F.col("start")
-    uses = []
-    for turn in range(max_repeats):
+    first, most = F.col("bucket_start") + F.col("start"), F.round("target").cast("long")
+
+    def use(turn: Column) -> Column:
         at = first + F.col("source_size") * turn
-        share = F.try_divide(at.cast("double"), F.col("target"))
-        position = F.lit(None).cast("double")
-        for i, schedule in enumerate(schedules):
-            position = F.when(F.col("cycle") == i, time_of_demand(share, schedule)).otherwise(position)
-        words = F.greatest(F.least(F.col("size"), F.round("target").cast("long") - at), F.lit(0))
-        uses.append(F.struct(position.alias("position"), words.alias("words")))
+        words = F.greatest(F.least(F.col("size"), most - at), F.lit(0))
+        position = time_of_demand(F.try_divide(at.cast("double"), F.col("target")), F.col("lines"))
+        return F.struct(position.alias("position"), words.alias("words"))
+
+    uses = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), use)
     return laid.select(
-        "doc_id", "source", "size", "source_size", "target", F.filter(F.array(*uses), lambda use: use["words"] > 0).alias("uses")
+        "doc_id", "source", "size", "source_size", "target", F.filter(uses, lambda x: x["words"] > 0).alias("uses")
     )
 
 

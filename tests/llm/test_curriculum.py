@@ -67,7 +67,8 @@ def test_words_follow_the_schedules_over_time(spark):
 @pytest.mark.parametrize("schedule", [*curriculum.SCHEDULES, ((0, 0), (0.3, 0), (0.6, 2), (1, 0))])
 def test_time_of_demand_inverts_the_integral(spark, schedule):
     shares = [0.0, 1e-9, 0.1, 0.5, 0.77, 1.0]
-    times = spark.createDataFrame([(s,) for s in shares], "s double").select(curriculum.time_of_demand(F.col("s"), schedule)).collect()
+    df = spark.createDataFrame([(s,) for s in shares], "s double")
+    times = df.select(curriculum.time_of_demand(F.col("s"), curriculum.segments(schedule))).collect()
     for share, (t,) in zip(shares, times):
         passed = [(a, w) for a, w in schedule if a < t]
         area = 0.0
