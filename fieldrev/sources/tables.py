@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from fieldrev.sources.csv_records import csv_records, parse_cells
 from fieldrev.sources.schemas import TABLES
 
 
@@ -32,39 +33,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     timestamp_format: str | None = None,
     null_values: list[str] | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Read a headed CSV file.
-
-    With ``schema`` the columns are cast by position-independent header name,
-    and a column that the file lacks raises an error; without it every column
-    is read as text (no type guessing, so ids stay strings).  Dates and times
-    follow ``timestamp_format``, such as ``dd/MM/yyyy HH:mm``, if it is given.
-    ``null_values`` lists extra tokens read as missing; only empty cells are
-    missing by default.  Quoted cells may hold quotes and line breaks.
+    """Read headed CSV files, many tasks sharing a large one.
+
+    With ``schema`` columns are found by header name, in any order, and cast;
+    a column that the header lacks raises an error, and so does a value that
+    doesn't fit its type.  Without it every column is read as text (no type
+    guessing, so ids stay strings).  Times and dates follow
+    ``timestamp_format`` and ``date_format``, such as ``dd/MM/yyyy HH:mm``, if
+    given.  ``null_values`` lists extra tokens read as missing; only empty
+    cells are missing by default.  Quoted cells may hold quotes and line
+    breaks.
     """
-    raw = spark.read.options(header="true", escape='"', multiLine="true").csv(path)
-    if null_values:
-        raw = raw.select(
-            [
-                F.when(F.col(c).isin(null_values), None).otherwise(F.col(c)).alias(c)
-                for c in raw.columns
-            ]
-        )
+    names, records = csv_records(spark, path)
     if schema is None:
-        return raw
-    missing = [name for name in schema.names if name not in raw.columns]
+        schema = StructType([StructField(name, StringType()) for name in names])
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    missing = [name for name in schema.names if name not in names]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+    cells = records.select(parse_cells(F.col("record"), names).alias("cells"))
     cols = []
     for field in schema.fields:
-        value = F.col(field.name)
-        if timestamp_format and isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType)):
+        value = F.col(f"cells._{names.index(field.name)}")
+        if null_values:
+            value = F.when(~value.isin(null_values), value)
+        if timestamp_format and isinstance(field.dataType, (TimestampType, TimestampNTZType)):
             value = F.to_timestamp_ntz(value, F.lit(timestamp_format))
+        elif date_format and isinstance(field.dataType, DateType):
+            value = F.to_date(value, date_format)
         cols.append(value.cast(field.dataType).alias(field.name))
-    return raw.select(cols)
+    return cells.select(cols)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -80,8 +84,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed CSV, replacing any earlier output."""
-    df.write.mode("overwrite").options(header="true", escape='"').csv(path)
+    """Write ``df`` as headed CSV, replacing any earlier output.  White space around texts is kept."""
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(header="true", escape='"', **spaces).csv(path)
     return path
 
 

@@ -9,7 +9,7 @@ from fieldrev.sources.tables import read_csv, write_csv
 
 
 def test_round_trip_keeps_quotes_and_line_breaks(spark, tmp_path):
-    rows = [("1", 'a "q" b, c'), ("2", "two\nlines"), ("3", "back\\slash"), ("4", None)]
+    rows = [("1", 'a "q" b, c'), ("2", "two\nlines"), ("3", "back\\slash"), ("4", None), ("5", " outer\t"), ("6", "NA"), ("7", "é, ü")]
     path = write_csv(spark.createDataFrame(rows, "id string, note string"), str(tmp_path / "t"))
     assert sorted(map(tuple, read_csv(spark, path).collect())) == rows
 
