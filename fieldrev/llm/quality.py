@@ -91,16 +91,23 @@ def score_texts(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(-(peaks @ net.weights + net.bias[0]).astype(np.float64)))
 
 
-def train(texts: list[bytes], labels: np.ndarray, share: float, epochs: int = 12, seed: int = 7) -> Network:
-    """Fit the network with Adam; ``share`` is the share of label 1 that its probabilities assume."""
-    rng = np.random.default_rng(seed)
-    net = Network(
+def _untrained(rng: np.random.Generator, share: float) -> Network:
+    return Network(
         rng.normal(0, 0.5, (256, CHANNELS - 1)).astype(np.float32),
         rng.normal(0, 0.15, (WIDTH * CHANNELS, FILTERS)).astype(np.float32),
         np.zeros(FILTERS, np.float32),
         rng.normal(0, 0.3, FILTERS).astype(np.float32),
         np.array([np.log(share / (1 - share))], np.float32),
     )
+
+
+def train(texts: list[bytes], labels: np.ndarray, share: float, epochs: int = 12, seed: int = 7) -> Network:
+    """Fit the network with Adam; ``share`` is the share of label 1 that its probabilities assume."""
+    if not texts:
+        # Nothing to learn from: every text scores ``share``.
+        return _untrained(np.random.default_rng(seed), share)._replace(weights=np.zeros(FILTERS, np.float32))
+    rng = np.random.default_rng(seed)
+    net = _untrained(rng, share)
     mean = labels.mean()
     importance = np.where(labels == 1, share / max(mean, 1e-6), (1 - share) / max(1 - mean, 1e-6))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net]
@@ -137,21 +144,35 @@ def train(texts: list[bytes], labels: np.ndarray, share: float, epochs: int = 12
     return net
 
 
-def fit_quality(labelled: DataFrame, text: str, label: str, max_per_class: int = 800, max_bytes: int = 16_384) -> Network:
-    """Train on at most ``max_per_class`` texts of each label, none above ``max_bytes`` bytes.
-
-    Which rows are taken depends on a hash of the text alone.  If one label
-    is missing, the network gives every text the other.
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_per_class: int = 800,
+    max_bytes: int = 16_384,
+) -> Network:
+    """Train on at most ``max_per_class`` documents of each label, 0 and 1.
+
+    ``labels`` has ``doc_id`` and ``label``.  A hash of the ids draws the
+    sample from the labels alone, so only the drawn texts are ever fetched;
+    those above ``max_bytes`` bytes are left out.  If one label is missing,
+    the network gives every text the other; if both are, every text scores
+    0.5.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    counts = {row["label"]: row["count"] for row in rows.where("label in (0, 1)").groupBy("label").count().collect()}
-    sample = []
-    for value in (0, 1):
-        short = rows.where((F.col("label") == value) & (F.octet_length("text") <= max_bytes))
-        sample += short.orderBy(F.xxhash64("text")).limit(max_per_class).collect()
-    labels = np.array([row["label"] for row in sample], np.float64)
+    known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("drawn_id"), F.col(label).cast("int").alias("label")
+    )
+    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    order = F.xxhash64("drawn_id")
+    drawn = [known.where(F.col("label") == value).orderBy(order, "drawn_id").limit(max_per_class) for value in (0, 1)]
+    rows = docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), F.col(doc_id) == F.col("drawn_id")).select(
+        order.alias("place"), "label", F.coalesce(F.col(text), F.lit("")).alias("text")
+    )
+    sample = sorted(rows.where(F.octet_length("text") <= max_bytes).collect())
     share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
-    return train([row["text"].encode() for row in sample], labels, share)
+    return train([row["text"].encode() for row in sample], np.array([row["label"] for row in sample], np.float64), share)
 
 
 def quality_score(spark: SparkSession, net: Network, text: str = "text") -> Column:
@@ -173,9 +194,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 def train_on_labels(spark: SparkSession, data_dir: str) -> Network:
     """The quality network learnt from the labelled documents that are not held out."""
-    labels = read_documents(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
-    docs = read_documents(spark, data_dir).select("doc_id", "text").where(~is_held_out(F.col("doc_id")))
-    return fit_quality(docs.join(labels, "doc_id"), "text", "quality")
+    labels = read_documents(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    return fit_quality(read_documents(spark, data_dir).select("doc_id", "text"), labels.select("doc_id", "quality"))
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -54,7 +54,6 @@ def test_packing_places_each_id_once(spark, tokenizer):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     texts = [*TEXTS, *[f"document {i} " * (i * 7) for i in range(40)]]
     pieces = packing.pack_documents(docs(spark, texts), tokenizer, window=256, shard_docs=20).collect()
     for i, text in enumerate(texts):
@@ -92,13 +91,18 @@ def test_fingerprints_follow_order(spark):
 def test_quality_network_learns_noise(spark):
     good = [f"a calm sentence number {i} about rivers and hills " * 4 for i in range(60)]
     bad = [f"BUY {i}!! NOW!! " * 12 for i in range(60)]
-    rows = spark.createDataFrame([(t, 1) for t in good] + [(t, 0) for t in bad], "text string, label int")
-    net = quality.fit_quality(rows, "text", "label")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(120)] + [(None, 1), (3000, 0)], "doc_id long, quality int")
+    net = quality.fit_quality(docs(spark, good + bad), labels)
     tests = [None, "", "another calm sentence about hills and rivers", "SELL 7!! SOON!! " * 9, "calm rivers " * 60_000 + "BUY 1!! NOW!! " * 9]
     got = docs(spark, tests).select("doc_id", quality.quality_score(spark, net).alias("score")).orderBy("doc_id").collect()
     scores = [r["score"] for r in got]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
     assert scores[2] > 0.5 > scores[3] and scores[4] < 0.5
+    for left, score in (("quality is null", 0.5), ("quality = 1", 0.99)):
+        # Without labels nothing is learnt; with one only, all texts get it.
+        net = quality.fit_quality(docs(spark, good + bad), labels.where(left))
+        got = docs(spark, tests).select(quality.quality_score(spark, net).alias("score")).collect()
+        assert all(r["score"] == pytest.approx(score, abs=0.02) for r in got)
 
 
 def test_licence_notices_are_placed(spark):
@@ -119,6 +123,19 @@ def test_licence_notices_are_found_on_long_lines(spark):
     assert all(license_scan.template_likeness(x, name) < 0.6 for x in license_scan.ORDINARY for name in license_scan.FAMILIES)
 
 
+def test_each_family_is_found_behind_any_number_of_words(spark, sf001):
+    """The notices come from the templates; the words before them are made up."""
+    around = "the small tool that we wrote last summer for sorting photographs of our travels is now finished and"
+    model = license_scan.fit_licenses(spark.read.parquet(f"{sf001}/documents.parquet"))
+    lines, wanted = [], []
+    for family, templates in license_scan.TEMPLATES.items():
+        for n in (0, 5, 17, 54, 1000):
+            lines.append(" ".join([*(around.split() * 60)[:n], templates[0]]))
+            wanted.append(family)
+    found = {(r["doc_id"], r["family"]) for r in license_scan.scan_licenses(docs(spark, lines), model).collect()}
+    assert [(i, f) for i, f in enumerate(wanted) if (i, f) not in found] == []
+
+
 def test_language_scores_match_plain_counts(spark, tokenizer):
     texts = [*TEXTS, *["the river runs to the sea and the hills"] * 30]
     df = docs(spark, texts)
