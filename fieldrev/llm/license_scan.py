@@ -3,14 +3,16 @@
 Every paragraph (line) gets a probability for each licence family and for
 "none", from a logistic regression over hashed one- and two-word runs.  It
 is trained on variations of the templates below and on ordinary lines of
-the corpus.  A find counts only if a template of the same family shares
-enough of its words in order.
+the corpus.  Long lines are read in overlapping windows, so that the words
+around a notice don't drown it.  A find counts only if a template of the
+same family shares enough of its words in order.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.llm.arrow_text import LOWER, hash_spans, mix, ngram_hashes, text_blocks, word_spans
+from fieldrev.llm.arrow_text import LOWER, flat_ranges, hash_spans, mix, ngram_hashes, text_blocks, word_spans
 from fieldrev.llm.common import read_documents
 
 #: Usual notices and opening paragraphs of public licences, by family.
@@ -86,6 +88,8 @@ ORDINARY = [
 
 FAMILIES = list(TEMPLATES)
 BUCKETS = 1 << 15
+#: A window has two steps of this many words.  A find is compared with templates within ``AROUND`` words on both sides.
+STEP, AROUND = 8, 40
 
 # Letters, digits, bytes beyond ASCII and line feeds stay; A-Z become a-z and all else separates words.
 _PLAIN = LOWER.copy()
@@ -98,14 +102,14 @@ class Classifier(NamedTuple):
     temperature: float
 
 
-def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature buckets of all paragraphs, two for each word, and each paragraph's first word."""
+def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature buckets of all paragraphs, two for each word, each paragraph's first word, and where all words stand."""
     starts, ends, words = word_spans(data, bounds)
     hashes = hash_spans(data, starts, ends)
     pairs = np.append(ngram_hashes(hashes, 2), hashes[-1:])
     lasts = words[1:][np.diff(words) > 0] - 1
     pairs[lasts] = mix(hashes[lasts] + np.uint64(1))  # the last word of a paragraph has no successor
-    return np.stack([hashes, pairs], axis=1) % np.uint64(BUCKETS), words
+    return np.stack([hashes, pairs], axis=1) % np.uint64(BUCKETS), words, np.stack([starts, ends])
 
 
 def _probabilities(model: Classifier, features: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -120,9 +124,18 @@ def _probabilities(model: Classifier, features: np.ndarray, words: np.ndarray) -
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _cut_windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and paragraph of overlapping windows over all paragraphs; each starts a step after the last."""
+    sizes = np.diff(words)
+    counts = np.where(sizes > 0, np.maximum(-(-sizes // STEP) - 1, 1), 0)
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    starts = words[owner] + flat_ranges(np.zeros(len(sizes), np.int64), counts) * STEP
+    return starts, np.minimum(starts + 2 * STEP, words[owner + 1]), owner
+
+
 def _lay_out(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     parts = [line.encode() for line in lines]
-    return _features(_PLAIN[np.frombuffer(b"".join(parts), np.uint8)], np.array([0, *map(len, parts)]).cumsum())
+    return _features(_PLAIN[np.frombuffer(b"".join(parts), np.uint8)], np.array([0, *map(len, parts)]).cumsum())[:2]
 
 
 def train(ordinary: list[str], copies: int = 40, epochs: int = 30, seed: int = 3) -> Classifier:
@@ -164,6 +177,18 @@ def train(ordinary: list[str], copies: int = 40, epochs: int = 30, seed: int = 3
     return model._replace(temperature=min(np.geomspace(0.25, 8, 21).tolist(), key=loss)) if kept_back else model
 
 
+def _best_finds(finds: list[tuple]) -> list[tuple]:
+    """One find for each line and family; where two families claim the same words, the more alike one has them."""
+    best = []
+    for line, group in groupby(sorted(finds, key=lambda f: (f[0], -f[1], -f[2])), key=lambda f: f[0]):
+        places = {}
+        for _, alike, probability, family, at in group:
+            if family not in places and all(abs(at - place) > AROUND for place in places.values()):
+                places[family] = at
+                best.append((line, alike, probability, family))
+    return best
+
+
 def _words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
@@ -210,8 +235,9 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each licence notice: where it stands, its family, and how sure the two checks are.
 
-    ``paragraph`` counts the lines of the text from 0.  Null and empty texts
-    have no notices; repeated rows give repeated finds.
+    ``paragraph`` counts the lines of the text from 0.  A line gives one row
+    for each family found on it.  Null and empty texts have no notices;
+    repeated rows give repeated finds.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     shape = "doc_id long, paragraph long, family string, probability double, template_likeness double, notice string"
@@ -224,16 +250,25 @@ def scan_licenses(
             for first, data, offsets in text_blocks(batch.column(1)):
                 feeds = np.flatnonzero(data == 10) + 1
                 bounds = np.unique(np.concatenate([offsets, feeds]))
-                found = _probabilities(shared.value, *_features(_PLAIN[data], bounds)) if len(bounds) > 1 else np.zeros((0, 1))
-                rows = []
-                for k in np.flatnonzero(found.argmax(axis=1) < len(FAMILIES)) if len(found) else []:
-                    notice = data[bounds[k] : bounds[k + 1]].tobytes().decode("utf-8", "replace").strip()
-                    family = FAMILIES[found[k].argmax()]
-                    alike = template_likeness(notice, family, least_likeness)
+                features, words, spans = _features(_PLAIN[data], bounds)
+                starts, ends, lines = _cut_windows(words)
+                # Windows as paragraphs of their own, their words one after the other.
+                rows = flat_ranges(starts, ends - starts)
+                found = _probabilities(shared.value, features[rows], np.append(0, np.cumsum(ends - starts)))
+                finds = []
+                for k in np.flatnonzero(found.argmax(axis=1) < len(FAMILIES)):
+                    family, line = FAMILIES[found[k].argmax()], lines[k]
+                    low, high = max(starts[k] - AROUND, words[line]), min(ends[k] + AROUND, words[line + 1])
+                    near = data[spans[0][low] : spans[1][high - 1]].tobytes().decode("utf-8", "replace")
+                    alike = template_likeness(near, family, least_likeness)
                     if alike >= least_likeness:
-                        doc = int(np.searchsorted(offsets, bounds[k], "right")) - 1
-                        number = np.searchsorted(feeds, bounds[k], "right") - np.searchsorted(feeds, offsets[doc], "right")
-                        rows.append((ids[first + doc].as_py(), int(number), family, float(found[k].max()), alike, notice))
+                        finds.append((int(line), alike, float(found[k].max()), family, int(starts[k])))
+                rows = []
+                for line, alike, probability, family in _best_finds(finds):
+                    doc = int(np.searchsorted(offsets, bounds[line], "right")) - 1
+                    number = np.searchsorted(feeds, bounds[line], "right") - np.searchsorted(feeds, offsets[doc], "right")
+                    notice = data[bounds[line] : bounds[line + 1]].tobytes().decode("utf-8", "replace").strip()
+                    rows.append((ids[first + doc].as_py(), int(number), family, probability, alike, notice))
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(scan, shape)
