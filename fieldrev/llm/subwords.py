@@ -45,7 +45,6 @@ class Subwords:
     def __init__(self, path: str, max_known: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.max_known, self.known = max_known, {}
 
     def distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefix: bytes = b"") -> tuple:
