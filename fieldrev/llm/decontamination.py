@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.llm.arrow_text import LOWER, hash_spans, ngram_hashes, text_blocks, word_spans
+from fieldrev.llm.arrow_text import LOWER, hash_spans, mix, ngram_hashes, text_blocks, word_spans
 from fieldrev.llm.common import read_documents, staged
 
 #: Only letters, digits and bytes beyond ASCII belong to words here; A-Z become a-z.
@@ -50,8 +50,12 @@ def _token_batches(seed_words: int, seed_filter) -> callable:
                 for i in range(len(offsets) - 1) if seed_filter is None else np.flatnonzero(np.diff(bounds)):
                     own = places[bounds[i] : bounds[i + 1]]
                     own = own[own <= words[i + 1] - seed_words]  # a run may not reach into the next text
-                    if seed_filter is None or len(own):
+                    if len(own):
                         rows.append((i, hashes[words[i] : words[i + 1]].view(np.int64), np.unique(runs[own]).view(np.int64)))
+                for i in np.flatnonzero((np.diff(words) > 0) & (np.diff(words) < seed_words)):
+                    # A shorter text has one seed, all its words, which only a text of the same words shares.
+                    own = hashes[words[i] : words[i + 1]]
+                    rows.append((i, own.view(np.int64), mix(ngram_hashes(own, len(own)) + np.uint64(len(own))).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array([first + r[0] for r in rows], pa.int64())),
@@ -104,8 +108,9 @@ def find_contamination(
     Words are runs of letters and digits, A-Z lower-cased.  Documents and
     items meet on shared runs of ``least_words`` words; a filter of fixed
     size drops nearly all other runs before the shuffle, however many items
-    there are.  Items of fewer words never match, and neither do null or
-    empty texts.  Rows without an id are left out.
+    there are.  An item of fewer words matches only a document that has the
+    same words and no others.  Null and empty texts never match.  Rows
+    without an id are left out.
     """
     spark, shape = docs.sparkSession, "id long, words array<long>, seeds array<long>"
     pick = lambda df, i, t: df.where(F.col(i).isNotNull()).select(F.col(i).cast("long"), F.col(t).cast("string"))
@@ -134,7 +139,7 @@ def find_contamination(
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             arrays = [[x.values.to_numpy().view(np.uint64) for x in batch.column(k)] for k in (2, 3)]
-            covered = [tile(item, doc, least_words) for item, doc in zip(*arrays)]
+            covered = [tile(item, doc, min(least_words, len(item))) for item, doc in zip(*arrays)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(covered, pa.int64()), pa.array(map(len, arrays[0]), pa.int64())],
                 ["doc_id", "item_id", "covered_words", "item_words"],

@@ -121,15 +121,23 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(
-    docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text", longest: bool = False
 ) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the smallest ``doc_id`` stays.
 
-    Of rows that repeat that id, one stays.  Rows without an id can't be
-    told apart and all stay.
+    With ``longest`` the longest text stays instead, of equally long ones the
+    largest id.  Of rows that repeat that id, one stays.  Rows without an id
+    can't be told apart and all stay.
     """
     groups = near_duplicates(docs, shingle, max_bits, doc_id, text)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    if longest:
+        sizes = docs.select(F.col(doc_id).alias("doc_id"), F.char_length(text).alias("size")).groupBy("doc_id").agg(
+            F.max("size").alias("size"), F.count("*").alias("copies")
+        )
+        ranked = groups.join(sizes, "doc_id").groupBy("component_id").agg(F.max(F.struct("size", "doc_id", "copies")).alias("row"))
+        first = ranked.select("row.doc_id", "row.copies")
+    else:
+        first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
     first = staged(first.withColumnRenamed("doc_id", "first_id"), "representatives")
     rows = lambda some: docs.join(some, docs[doc_id] == some["first_id"], "left_semi")
     return (

@@ -70,8 +70,11 @@ def test_near_duplicates_match_brute_force(spark):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(df).collect()}
     assert [got[i]["fingerprint"] & (1 << 64) - 1 for i in range(len(texts))] == prints
     assert [got[i]["component_id"] for i in range(len(texts))] == group
-    kept = simhash.keep_one_of_each_group(df.union(df.where("doc_id = 6"))).collect()
+    twice = df.union(df.where("doc_id = 6"))
+    kept = simhash.keep_one_of_each_group(twice).collect()
     assert sorted(r["doc_id"] for r in kept) == sorted(set(group))
+    last = {g: max((len(texts[i] or ""), i) for i in range(len(texts)) if group[i] == g)[1] for g in group}
+    assert sorted(r["doc_id"] for r in simhash.keep_one_of_each_group(twice, longest=True).collect()) == sorted(last.values())
     assert simhash.near_duplicates(docs(spark, [])).count() == 0
     with pytest.raises(ValueError):
         simhash.fingerprint_links(df, 3)
@@ -88,10 +91,10 @@ def test_components_follow_long_chains(spark):
 def test_reordered_benchmark_items_are_found(spark):
     item = [f"q{i}" for i in range(30)]
     swapped = " ".join(["Intro", *item[15:], "between", *item[:15], "end"]).upper()
-    rows = [(1, swapped), (2, " ".join(item[:10])), (3, "nothing here"), (4, None), (5, ""), (1, swapped), (None, swapped)]
-    items = spark.createDataFrame([(0, " ".join(item)), (1, "q1 q2"), (2, None), (3, "")], "item_id long, text string")
+    rows = [(7, "Q1, q2!"), (8, "q1 q2 more"), (1, swapped), (2, " ".join(item[:10])), (3, "nothing here"), (4, None), (5, ""), (1, swapped), (None, swapped)]
+    items = spark.createDataFrame([(0, " ".join(item)), (1, "q1 q2"), (2, None), (3, ""), (4, "Q1")], "item_id long, text string")
     got = decontamination.find_contamination(docs(spark, rows), items).collect()
-    assert [(r["doc_id"], r["item_id"], r["covered_words"]) for r in got] == [(1, 0, 30)]
+    assert sorted((r["doc_id"], r["item_id"], r["covered_words"]) for r in got) == [(1, 0, 30), (7, 1, 2)]
     assert decontamination.find_contamination(docs(spark, []), items).count() == 0
     assert decontamination.find_contamination(docs(spark, rows), items.limit(0)).count() == 0
 
