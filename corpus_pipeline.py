@@ -33,8 +33,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return keep_one_of_each_group(docs)
+    """Keep one document of each group of near duplicates.
+
+    The longest stays: line dedup leaves a shared line in one document only,
+    and that one is longer than its copies without the line.
+    """
+    return keep_one_of_each_group(docs, longest=True)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
