@@ -6,7 +6,9 @@ returns a lazy ``DataFrame`` over the raw tables in ``data_dir``.
 
 from __future__ import annotations
 
-from fieldrev.plans import detail, features, forecast, journal, panel, profile, reconciliation, reports, tickets
+from fieldrev.plans import (
+    detail, features, forecast, journal, ledger_model, outlook, panel, profile, rebuild, reconciliation, reports, tickets,
+)
 
 QUERIES = {
     "journal_operating_days": journal.journal_operating_days,
@@ -80,6 +82,11 @@ QUERIES = {
     "model_save_reload": forecast.model_save_reload,
     "double_counted_days": journal.double_counted_days,
     "activity_days_by_fiscal_month": journal.activity_days_by_fiscal_month,
+    "ticket_ledger_reconciliation": reconciliation.ticket_ledger_reconciliation,
+    "future_revenue_forecast": outlook.future_revenue_forecast,
+    "ledger_revenue_model": ledger_model.ledger_revenue_model,
+    "ledger_model_metrics": ledger_model.ledger_model_metrics,
+    "rebuild_all_outputs": rebuild.rebuild_all_outputs,
     "cleaned_ticket_null_counts": reports.cleaned_ticket_null_counts,
     "ticket_revenue_series_summary": reports.ticket_revenue_series_summary,
     "ledger_revenue_series_summary": reports.ledger_revenue_series_summary,

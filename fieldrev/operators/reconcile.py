@@ -58,3 +58,55 @@ def key_overlap(left_ids: DataFrame, left_col: str, right_ids: DataFrame, right_
         F.count_if(F.col("r") & F.col("l").isNull()).alias("ledger_only"),
         F.count_if(F.col("l") & F.col("r")).alias("matched"),
     )
+
+
+def match_tickets(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Both sides' revenue ticket by ticket, and how late the ledger posted it.
+
+    ``tickets`` has ``ticket_id``, ``fiscal_month`` and ``net_value``,
+    ``ledger`` has ``ticket_number``, ``month_date`` and ``revenue``.  All rows
+    are stacked and grouped by base ticket, so that rows without an id stay
+    (as one group with status ``no_number``) and each side's revenue adds up
+    to its input's.  Sums are exact before they are rounded to cents.
+    """
+    amount, none = "decimal(28,8)", F.lit(None)
+
+    def side(rows: DataFrame, key: str, month: str, value: str, own: str, other: str) -> DataFrame:
+        return rows.select(
+            base_ticket(key).alias("base_ticket"),
+            F.col(month).alias(f"{own}_month"),
+            none.cast("date").alias(f"{other}_month"),
+            F.col(value).cast(amount).alias(f"{own}_revenue"),
+            none.cast(amount).alias(f"{other}_revenue"),
+            F.lit(own).alias("side"),
+        )
+
+    rows = side(tickets, "ticket_id", "fiscal_month", "net_value", "ticket", "ledger").unionByName(
+        side(ledger, "ticket_number", "month_date", "revenue", "ledger", "ticket")
+    )
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).alias(column)
+    grouped = rows.groupBy("base_ticket").agg(
+        F.min("ticket_month").alias("ticket_month"),
+        F.min("ledger_month").alias("ledger_month"),
+        total("ticket_revenue"),
+        total("ledger_revenue"),
+        F.count_if(F.col("side") == "ticket").alias("tickets"),
+        F.count_if(F.col("side") == "ledger").alias("lines"),
+    )
+    status = (
+        F.when(F.col("base_ticket").isNull(), "no_number")
+        .when(F.col("lines") == 0, "tickets_only")
+        .when(F.col("tickets") == 0, "ledger_only")
+        .otherwise("matched")
+    )
+    cents = lambda value, name: F.round(value, 2).cast("double").alias(name)
+    return grouped.select(
+        "base_ticket",
+        status.alias("status"),
+        "ticket_month",
+        "ledger_month",
+        F.months_between(F.trunc("ledger_month", "MM"), "ticket_month").cast("int").alias("months_late"),
+        cents(F.col("ticket_revenue"), "tickets_revenue"),
+        cents(F.col("ledger_revenue"), "ledger_revenue"),
+        cents(F.col("ledger_revenue") - F.col("ticket_revenue"), "difference"),
+    )

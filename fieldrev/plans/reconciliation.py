@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fieldrev.functions import pct_difference, pearson
 from fieldrev.operators.aggregates import monthly_totals
+from fieldrev.operators.allocation import with_fiscal_month
 from fieldrev.operators.profiling import grouped_summary
-from fieldrev.operators.reconcile import align_sources, key_overlap, unmatched
+from fieldrev.operators.reconcile import align_sources, key_overlap, match_tickets, unmatched
 from fieldrev.plans.reports import monthly_ticket_revenue, service_lines
 from fieldrev.sources import read_table, write_key_list
 
@@ -96,6 +97,12 @@ def unmatched_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_overlap(_ticket_ids(spark, data_dir), "ticket_id", _ledger_numbers(spark, data_dir), "ticket_number")
 
 
+def ticket_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket and ledger revenue ticket by ticket, and how many months late it was posted."""
+    tickets = with_fiscal_month(read_table(spark, data_dir, "field_tickets").select("ticket_id", "end_ts", "net_value"))
+    return match_tickets(tickets, service_lines(read_table(spark, data_dir, "ledger_lines")))
+
+
 def series_summary(aligned: DataFrame) -> DataFrame:
     long = aligned.select(
         "geounit",

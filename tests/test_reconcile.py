@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fieldrev.operators.reconcile import align_sources, key_overlap, unmatched
+from fieldrev.operators.reconcile import align_sources, key_overlap, match_tickets, unmatched
 from fieldrev.plans.reconciliation import revenue_gaps, source_correlation
 
 
@@ -38,3 +38,24 @@ def test_unmatched_keys_both_ways(spark):
     assert [(r.base_ticket, r.ticket_number) for r in only_l] == [("4410297.K7M21", "4410297.K7M21")]
     counts = key_overlap(tickets, "ticket_id", ledger, "ticket_number").first()
     assert (counts.tickets_only, counts.ledger_only, counts.matched) == (1, 1, 1)
+
+
+def test_matching_by_ticket_keeps_both_totals(spark):
+    """Made-up rows: fractions of a cent, rows without an id on both sides, and a ticket posted before its month."""
+    month = lambda m: dt.date(2024, m, 1)
+    tickets = spark.createDataFrame(
+        [("1.A.X", month(3), 0.004), ("1.A.Y", month(2), 0.004), ("2.B", None, None), (None, month(1), 7.0), ("3.C.Z", month(5), -1.0)],
+        "ticket_id string, fiscal_month date, net_value double",
+    )
+    ledger = spark.createDataFrame(
+        [("1.A", month(4), 10.0), (None, month(2), 5.0), (None, None, 0.5), ("3.C.Q", month(4), 2.25), ("9", month(1), None)],
+        "ticket_number string, month_date date, revenue double",
+    )
+    got = {r.base_ticket: tuple(r)[1:] for r in match_tickets(tickets, ledger).collect()}
+    assert got == {
+        "1.A": ("matched", month(2), month(4), 2, 0.01, 10.0, 9.99),
+        "2.B": ("tickets_only", None, None, None, 0.0, 0.0, 0.0),
+        None: ("no_number", month(1), month(2), 1, 7.0, 5.5, -1.5),
+        "3.C": ("matched", month(5), month(4), -1, -1.0, 2.25, 3.25),
+        "9": ("ledger_only", None, month(1), None, 0.0, 0.0, 0.0),
+    }
