@@ -1,10 +1,9 @@
 """Gradient-boosted regression trees on MLlib, with patience-based early stopping.
 
-Categories are turned into numbers by a target encoder fitted on the
-training rows only, so high-cardinality columns (rig, account) need no
-one-hot expansion and never exceed the tree's bin limit.  Training and
-scoring are distributed; only scalars (errors per round, importances,
-parameters) reach the driver.
+Features are numeric columns; categories are target-encoded beforehand, so
+high-cardinality columns (rig, account) need no one-hot expansion and never
+exceed the tree's bin limit.  Training and scoring are distributed; only
+scalars (errors per round, importances, parameters) reach the driver.
 
 Early stopping: MLlib cannot resume a fit, but a fit with the same seed
 and fewer trees repeats the first rounds of a longer one.  The tree budget
@@ -17,10 +16,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,6 @@ class BoostSettings:
     subsample: float = 1.0
     patience: int | None = None
     seed: int = 42
-    smoothing: float = 10.0
 
 
 # Per-geounit revenue forecast.
@@ -63,40 +62,15 @@ class FittedBoost:
         return self.model.stages[-1].getNumTrees
 
 
-def feature_pipeline(categorical: list[str], numeric: list[str], label: str, smoothing: float = 10.0) -> Pipeline:
-    """Index and target-encode the categories, then assemble the feature vector.
+def feature_stages(features: dict[str, str]) -> PipelineModel:
+    """Put the columns named in ``features`` (feature to numeric column) into one vector.
 
-    Unseen or null categories map to the encoder's fallback (the training
-    mean).  The SQL step adds ``0D`` to each encoding to drop its nominal
-    tag, which would otherwise make the trees treat it as a category, and
-    rounds away what depends on the order in which a mean was summed.
+    The SQL step adds ``0D`` to drop any nominal tag, which would make the
+    trees treat a number as a category.  Nothing is fitted here.
     """
-    stages = []
-    if categorical:
-        stages += [
-            StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical
-        ]
-        stages.append(
-            TargetEncoder(
-                inputCols=[f"{c}__idx" for c in categorical],
-                outputCols=[f"{c}__te" for c in categorical],
-                labelCol=label,
-                targetType="continuous",
-                handleInvalid="keep",
-                smoothing=smoothing,
-            )
-        )
-    casts = [f"ROUND(CAST({c}__te AS DOUBLE), 6) + 0D AS {c}__num" for c in categorical]
-    casts += [f"CAST({c} AS DOUBLE) + 0D AS {c}__num" for c in numeric]
-    stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(casts)} FROM __THIS__"))
-    stages.append(
-        VectorAssembler(
-            inputCols=[f"{c}__num" for c in [*categorical, *numeric]],
-            outputCol="features",
-            handleInvalid="keep",
-        )
-    )
-    return Pipeline(stages=stages)
+    casts = [f"CAST(`{column}` AS DOUBLE) + 0D AS `{name}__num`" for name, column in features.items()]
+    assembler = VectorAssembler(inputCols=[f"{name}__num" for name in features], outputCol="features", handleInvalid="keep")
+    return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, {', '.join(casts)} FROM __THIS__"), assembler])
 
 
 def _gbt(label: str, s: BoostSettings, trees: int) -> GBTRegressor:
@@ -151,71 +125,77 @@ def stopping_point(valid_curve: list[float], patience: int | None, limit: int) -
     return best, last
 
 
+def training_matrix(rows: DataFrame, features: dict[str, str], label: str) -> DataFrame:
+    """The cached feature vectors and labels of ``rows``; several fits may share one matrix."""
+    return _sized(feature_stages(features).transform(rows).select("features", label), rows.count())
+
+
 def fit_boosted(
     name: str,
     fit_rows: DataFrame,
     valid_rows: DataFrame | None,
-    categorical: list[str],
-    numeric: list[str],
+    features: dict[str, str],
     label: str,
     settings: BoostSettings,
-    keep_best: bool = True,
     refit_rows: DataFrame | None = None,
 ) -> FittedBoost:
     """Fit on ``fit_rows``; stop on ``valid_rows`` when a patience is set.
 
-    Without a patience the full budget is fitted.  The returned curves hold
-    one value per round run, ``0`` to ``last_round``.  With ``keep_best``
-    false only the curves are wanted (a search trial), so the model is not
-    refitted down to its best round.  With ``refit_rows`` the kept model is
-    fitted on those rows, with the number of trees found here.
+    ``features`` maps each feature to the numeric column that holds it;
+    categories are encoded beforehand (:mod:`fieldrev.operators.encoding`).
+    Without a patience the full budget is fitted.  With ``refit_rows`` the
+    kept model is fitted on those rows, with the number of trees found here.
     """
-    feats = feature_pipeline(categorical, numeric, label, settings.smoothing).fit(fit_rows)
-    valid_rows = fit_rows if valid_rows is None else valid_rows
-    xf = _sized(feats.transform(fit_rows).select("features", label), fit_rows.count())
-    xv = _sized(feats.transform(valid_rows).select("features", label), valid_rows.count())
+    xf = training_matrix(fit_rows, features, label)
+    xv = xf if valid_rows is None else training_matrix(valid_rows, features, label)
+    xr = xf if refit_rows is None else training_matrix(refit_rows, features, label)
     try:
-        limit = settings.max_trees
-        patience = settings.patience
-        budget = limit if patience is None else min(limit, 2 * patience + 1)
-        while True:
-            gbt = _gbt(label, settings, budget).fit(xf)
-            valid = _rmse_curve(gbt, xv)
-            best, last = stopping_point(valid, patience, limit)
-            if last < budget:
-                break
-            budget = min(limit, 2 * budget)
-        if refit_rows is not None:
-            feats = feature_pipeline(categorical, numeric, label, settings.smoothing).fit(refit_rows)
-            xr = _sized(feats.transform(refit_rows).select("features", label), refit_rows.count())
-            kept = _gbt(label, settings, best + 1).fit(xr)
-            xr.unpersist()
-        elif patience is None or not keep_best or gbt.getNumTrees == best + 1:
-            kept = gbt
-        else:
-            kept = _gbt(label, settings, best + 1).fit(xf)
-        train = _rmse_curve(gbt, xf)[: last + 1]
-        valid = valid[: last + 1]
+        found = boost(xf, xv, label, settings)
+        kept = found.trees
+        if refit_rows is not None or (settings.patience is not None and kept.getNumTrees != found.best_round + 1):
+            kept = _gbt(label, settings, found.best_round + 1).fit(xr)
+        train = _rmse_curve(found.trees, xf)[: found.last_round + 1]
     finally:
-        xf.unpersist()
-        xv.unpersist()
-    names = [*categorical, *numeric]
+        for matrix in (xf, xv, xr):
+            matrix.unpersist()
     raw = kept.featureImportances.toArray().tolist()
     total = sum(raw)
-    shares = {n: (100.0 * v / total if total > 0 else 100.0 / len(names)) for n, v in zip(names, raw)}
+    shares = {n: (100.0 * v / total if total > 0 else 100.0 / len(features)) for n, v in zip(features, raw)}
     return FittedBoost(
         name=name,
-        model=PipelineModel(stages=[*feats.stages, kept]),
-        features=names,
+        model=PipelineModel(stages=[*feature_stages(features).stages, kept]),
+        features=list(features),
         settings=settings,
         train_rmse=train,
-        valid_rmse=valid,
-        best_round=best,
-        last_round=last,
+        valid_rmse=found.valid_rmse,
+        best_round=found.best_round,
+        last_round=found.last_round,
         importances=shares,
     )
 
 
+class Boosting(NamedTuple):
+    """Trees up to where training stopped (or beyond), and the validation error of each round."""
+
+    trees: GBTRegressionModel
+    best_round: int
+    last_round: int
+    valid_rmse: list[float]
+
+
+def boost(fit_matrix: DataFrame, valid_matrix: DataFrame, label: str, settings: BoostSettings) -> Boosting:
+    """Add trees until the validation error hasn't improved for ``settings.patience`` rounds, or to the limit."""
+    limit, patience = settings.max_trees, settings.patience
+    budget = limit if patience is None else min(limit, 2 * patience + 1)
+    while True:
+        trees = _gbt(label, settings, budget).fit(fit_matrix)
+        valid = _rmse_curve(trees, valid_matrix)
+        best, last = stopping_point(valid, patience, limit)
+        if last < budget:
+            return Boosting(trees, best, last, valid[: last + 1])
+        budget = min(limit, 2 * budget)
+
+
 def regression_metrics(scored: DataFrame, keys: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """n, RMSE and R^2 per group; R^2 is null when every actual is equal.
 

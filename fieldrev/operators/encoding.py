@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldrev.operators.skew import hot_keys, split_lookup_join
@@ -68,3 +70,89 @@ def label_encode(df: DataFrame, cols: list[str], fill: str = "Unknown") -> DataF
             out = split_lookup_join(out, codes, c, hot_keys(counts, c, "n"))
         out = out.withColumn(c, F.col(f"_{c}")).drop(f"_{c}")
     return out
+
+
+@dataclass
+class TargetEncoding:
+    """Mean target of each category value, learnt from training rows.
+
+    ``values`` has one row per column and value with the sum and count of the
+    target, in total and by fold; ``means`` has the same over all values.
+    Both stay distributed tables, however many values there are.
+    """
+
+    values: DataFrame
+    means: DataFrame
+    categories: list[str]
+    row_key: list[str]
+    within: list[str] = field(default_factory=list)
+    folds: int = 5
+    smoothing: float = 10.0
+
+    def encode(self, rows: DataFrame, learnt_from: Column | None = None) -> DataFrame:
+        """Add ``<category>_encoded`` for every category.
+
+        A value's mean is drawn towards the overall mean by ``smoothing``
+        imagined rows; unseen and missing values get the overall mean.  Rows
+        marked by ``learnt_from`` took part in the means, so they get those of
+        the other folds and never see their own target.
+        """
+        learnt_from = F.lit(False) if learnt_from is None else learnt_from
+        out = rows.withColumn("_fold", F.when(learnt_from, _fold(self.row_key, self.folds)))
+        out = _same_group(out, self.means.withColumnsRenamed({"total": "_all", "by_fold": "_all_by_fold"}), self.within)
+        sums, n = _other_folds("_all", "_all_by_fold")
+        out = out.withColumn("_mean", F.coalesce(F.try_divide(sums, n), F.lit(0.0))).drop("_all", "_all_by_fold")
+        for c in self.categories:
+            own = self.values.where(F.col("column_name") == c).drop("column_name").withColumnRenamed("value", c)
+            out = out.join(own, [*self.within, c], "left")
+            sums, n = _other_folds("total", "by_fold")
+            value = F.try_divide(sums + F.col("_mean") * self.smoothing, n + self.smoothing)
+            # Rounding takes away what depends on the order in which a mean was summed.
+            out = out.withColumn(f"{c}_encoded", F.round(F.coalesce(value, "_mean"), 6)).drop("total", "by_fold")
+        return out.select(*rows.columns, *[f"{c}_encoded" for c in self.categories])
+
+
+def _fold(row_key: list[str], folds: int) -> Column:
+    return F.pmod(F.xxhash64(*row_key), F.lit(folds)).cast("int")
+
+
+def _other_folds(total: str, by_fold: str) -> tuple[Column, Column]:
+    """Sum and count of the target without the row's own fold, 0 where nothing is known."""
+    own = F.try_element_at(by_fold, "_fold")
+    part = lambda name: F.coalesce(F.col(f"{total}.{name}"), F.lit(0)) - F.coalesce(own[name], F.lit(0))
+    return part("sum"), part("n")
+
+
+def _same_group(rows: DataFrame, means: DataFrame, within: list[str]) -> DataFrame:
+    return rows.join(means, within, "left") if within else rows.join(F.broadcast(means), F.lit(True), "left")
+
+
+def fit_target_encoding(
+    train: DataFrame,
+    categories: list[str],
+    target: str,
+    row_key: list[str],
+    within: list[str] | None = None,
+    folds: int = 5,
+    smoothing: float = 10.0,
+) -> TargetEncoding:
+    """Learn the mean of ``target`` for each value of each category from ``train``.
+
+    ``row_key`` names columns that tell rows apart; a hash of them deals rows
+    into ``folds``.  With ``within``, each group has encodings of its own.
+    Rows without a target are left out.
+    """
+    within = within or []
+    known = train.where(F.col(target).isNotNull()).withColumn("_fold", _fold(row_key, folds)).withColumn("_y", F.col(target).cast("double"))
+
+    def folded(rows: DataFrame, keys: list[str]) -> DataFrame:
+        # One row for each fold first, so that a value on very many rows is summed where they lie.
+        parts = rows.groupBy(*keys, "_fold").agg(F.sum("_y").alias("sum"), F.count(F.lit(1)).alias("n"))
+        by_fold = F.map_from_entries(F.collect_list(F.struct("_fold", F.struct("sum", "n"))))
+        return parts.groupBy(*keys).agg(F.struct(F.sum("sum").alias("sum"), F.sum("n").alias("n")).alias("total"), by_fold.alias("by_fold"))
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in categories])).alias("pair")
+    long = known.select(*within, "_fold", "_y", pairs).select(*within, "_fold", "_y", "pair.*").where("value is not null")
+    checkpoint_dir(train.sparkSession, local_fallback=True)
+    values = folded(long, [*within, "column_name", "value"]).checkpoint()
+    return TargetEncoding(values, folded(known, within).checkpoint(), categories, row_key, within, folds, smoothing)

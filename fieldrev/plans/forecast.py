@@ -1,7 +1,7 @@
 """Revenue and cell-month forecasts: per-geounit models and one tuned global model.
 
 Fitting boosted trees is the expensive step, so each session fits a model
-set once per data folder and the report queries (backtests, learning
+set once for the files in a data folder and the report queries (backtests, learning
 curves, importances, metrics, predictions) read the fitted set.  Models of
 different geounits, and trials of the search, are independent and are
 fitted concurrently from driver threads; each fit is itself distributed.
@@ -29,9 +29,12 @@ from fieldrev.operators.boosting import (
     REVENUE_SETTINGS,
     BoostSettings,
     FittedBoost,
+    boost,
     fit_boosted,
     regression_metrics,
+    training_matrix,
 )
+from fieldrev.operators.encoding import TargetEncoding, fit_target_encoding
 from fieldrev.operators.splits import ordered_split
 from fieldrev.plans.features import (
     GLOBAL_CATEGORIES,
@@ -43,6 +46,7 @@ from fieldrev.plans.features import (
     segment_model_rows,
 )
 from fieldrev.session import scratch_dir
+from fieldrev.sources import read_table, write_table
 
 SEGMENT_NUMERIC = ["unique_well_count"]
 GLOBAL_PATIENCE = 20
@@ -50,14 +54,25 @@ GLOBAL_FINAL_TREES = 100
 SEARCH_TRIALS = 10
 SEARCH_SEED = 42
 FIT_THREADS = 8
+MODEL_TABLES = ["field_tickets", "journal_intervals"]
 
 _MEMO: dict = {}
 _LOCK = threading.Lock()
 
 
+def _version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    table = read_table(spark, data_dir, name)
+    changed = table.agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time").cast("string")).first()
+    return (*sorted(table.inputFiles()), *changed)
+
+
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
-    """Build once per session, data folder and model set; concurrent callers wait."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
+    """Build once per session, model set and input files; concurrent callers wait.
+
+    The files count by name, row count and last change, so models never
+    describe tables that have been replaced since.
+    """
+    key = (spark.sparkContext.applicationId, what, *(_version(spark, data_dir, name) for name in MODEL_TABLES))
     with _LOCK:
         lock = _MEMO.setdefault(("lock", *key), threading.Lock())
     with lock:
@@ -76,10 +91,17 @@ def _fit_valid(train: DataFrame, fraction: float = 0.8) -> tuple[DataFrame, Data
     return fit, valid
 
 
+def _columns(categories: list[str], numbers: list[str]) -> dict[str, str]:
+    """Each feature and the numeric column that holds it."""
+    return {**{c: f"{c}_encoded" for c in categories}, **{c: c for c in numbers}}
+
+
 # --- per-geounit models ------------------------------------------------------
 
 @dataclass
 class SegmentModels:
+    """One fitted model for each geounit; ``rows`` hold the encoded categories, too."""
+
     target: str
     prefix: str
     rows: DataFrame
@@ -88,15 +110,17 @@ class SegmentModels:
 
 def _segment_models(spark, data_dir, target: str, prefix: str, settings: BoostSettings) -> SegmentModels:
     def build():
-        rows = segment_model_rows(spark, data_dir).cache()
+        rows = segment_model_rows(spark, data_dir)
+        in_train = F.col("split") == "train"
+        encoding = fit_target_encoding(rows.where(in_train), SEGMENT_CATEGORIES, target, FACT_KEYS, within=["geounit"])
+        rows = encoding.encode(rows, in_train).cache()
+        features = _columns(SEGMENT_CATEGORIES, SEGMENT_NUMERIC)
         present = {r[0] for r in rows.where(F.col("split") == "train").select("geounit").distinct().collect()}
 
         def fit_one(geo):
             train = rows.where((F.col("geounit") == geo) & (F.col("split") == "train"))
             fit, valid = _fit_valid(train)
-            return geo, fit_boosted(
-                f"{prefix}_{geo}", fit, valid, SEGMENT_CATEGORIES, SEGMENT_NUMERIC, target, settings
-            )
+            return geo, fit_boosted(f"{prefix}_{geo}", fit, valid, features, target, settings)
 
         geos = [g for g in SEGMENT_GEOUNITS if g in present]
         with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
@@ -159,6 +183,7 @@ def geounit_cellmonth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class GlobalModel:
     rows: DataFrame
+    encoding: TargetEncoding
     pilot: FittedBoost
     selected: list[str]
     trials: list[dict]
@@ -184,37 +209,48 @@ def _draw_trials(n: int, seed: int) -> list[dict]:
     return trials
 
 
+def encoded_global_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TargetEncoding]:
+    """The global model's rows with encoded categories, and the encoding that the train rows gave."""
+    rows = global_model_split(spark, data_dir)
+    in_train = F.col("split") == "train"
+    encoding = fit_target_encoding(rows.where(in_train), GLOBAL_CATEGORIES, GLOBAL_TARGET, FACT_KEYS)
+    return encoding.encode(rows, in_train), encoding
+
+
 def global_model(spark: SparkSession, data_dir: str) -> GlobalModel:
     def build():
-        rows = global_model_split(spark, data_dir).cache()
+        rows, encoding = encoded_global_rows(spark, data_dir)
+        rows = rows.cache()
         train = rows.where(F.col("split") == "train")
-        pilot = fit_boosted(
-            "pilot", train, None, GLOBAL_CATEGORIES, GLOBAL_NUMERIC, GLOBAL_TARGET, PILOT_SETTINGS
-        )
+        columns = _columns(GLOBAL_CATEGORIES, GLOBAL_NUMERIC)
+        pilot = fit_boosted("pilot", train, None, columns, GLOBAL_TARGET, PILOT_SETTINGS)
         median = float(np.median(list(pilot.importances.values())))
         selected = [f for f in pilot.features if pilot.importances[f] >= median]
-        cats = [c for c in GLOBAL_CATEGORIES if c in selected]
-        nums = [c for c in GLOBAL_NUMERIC if c in selected]
+        chosen = {name: columns[name] for name in selected}
         fit, valid = _fit_valid(train)
+        # All trials share two matrices.
+        matrices = [training_matrix(part, chosen, GLOBAL_TARGET) for part in (fit, valid)]
 
         def run_trial(t):
             s = BoostSettings(
                 max_trees=t["n_trees"], learning_rate=t["learning_rate"], max_depth=t["max_depth"],
                 subsample=t["subsample"], patience=GLOBAL_PATIENCE, seed=SEARCH_SEED,
             )
-            fitted = fit_boosted(f"trial_{t['trial']}", fit, valid, cats, nums, GLOBAL_TARGET, s, keep_best=False)
-            return {**t, "valid_rmse": fitted.valid_rmse[fitted.best_round]}
+            found = boost(*matrices, GLOBAL_TARGET, s)
+            return {**t, "valid_rmse": found.valid_rmse[found.best_round]}
 
         with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
             trials = list(pool.map(run_trial, _draw_trials(SEARCH_TRIALS, SEARCH_SEED)))
+        for matrix in matrices:
+            matrix.unpersist()
         best = min(trials, key=lambda t: (t["valid_rmse"], t["trial"]))
         final_settings = BoostSettings(
             max_trees=GLOBAL_FINAL_TREES, learning_rate=best["learning_rate"], max_depth=best["max_depth"],
             subsample=best["subsample"], patience=GLOBAL_PATIENCE, seed=SEARCH_SEED,
         )
         # The number of trees is found on rows that the trees don't see; then all training rows count.
-        final = fit_boosted("global", fit, valid, cats, nums, GLOBAL_TARGET, final_settings, refit_rows=train)
-        return GlobalModel(rows, pilot, selected, trials, final)
+        final = fit_boosted("global", fit, valid, chosen, GLOBAL_TARGET, final_settings, refit_rows=train)
+        return GlobalModel(rows, encoding, pilot, selected, trials, final)
 
     return _memo(spark, data_dir, "global", build)
 
@@ -334,13 +370,22 @@ def split_boundary_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_global_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Write the tuned global model, replacing any earlier copy."""
+    """Write the tuned global model and its category encoding, replacing any earlier copy."""
     gm = global_model(spark, data_dir)
     path = path or os.path.join(scratch_dir(spark, "models"), "global_revenue_model")
-    gm.final.model.write().overwrite().save(path)
+    gm.final.model.write().overwrite().save(os.path.join(path, "trees"))
+    write_table(gm.encoding.values, os.path.join(path, "category_values"))
+    write_table(gm.encoding.means, os.path.join(path, "target_means"))
     return path
 
 
+def load_global_model(spark: SparkSession, path: str) -> tuple[TargetEncoding, PipelineModel]:
+    """The saved encoding and trees; together they score rows of the monthly fact."""
+    values, means = (spark.read.parquet(os.path.join(path, name)) for name in ("category_values", "target_means"))
+    encoding = TargetEncoding(values, means, GLOBAL_CATEGORIES, FACT_KEYS)
+    return encoding, PipelineModel.load(os.path.join(path, "trees"))
+
+
 def _parameters(model: PipelineModel) -> list[tuple[int, str, str, str]]:
     """(stage, kind, parameter, value) of every parameter of every stage."""
     return [
@@ -360,12 +405,12 @@ def global_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the global model, reload it and compare its test predictions and parameters."""
     gm = global_model(spark, data_dir)
-    path = save_global_model(spark, data_dir)
-    reloaded = PipelineModel.load(path)
+    encoding, reloaded = load_global_model(spark, save_global_model(spark, data_dir))
     test = gm.rows.where(F.col("split") == "test")
+    anew = encoding.encode(test.drop(*[f"{c}_encoded" for c in GLOBAL_CATEGORIES]))
     # Fact keys are never null, so an equi-join pairs each row's two scores.
     a = gm.final.model.transform(test).select(*FACT_KEYS, F.col("prediction").alias("a"))
-    b = reloaded.transform(test).select(*FACT_KEYS, F.col("prediction").alias("b"))
+    b = reloaded.transform(anew).select(*FACT_KEYS, F.col("prediction").alias("b"))
     diff = a.join(b, FACT_KEYS, "inner")
     loaded_gbt = reloaded.stages[-1]
     same = _parameters(gm.final.model) == _parameters(reloaded)
@@ -381,13 +426,5 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global split rows with each category replaced by its smoothed training-row revenue mean."""
-    from fieldrev.operators.boosting import feature_pipeline
-
-    rows = global_model_split(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    model = feature_pipeline(GLOBAL_CATEGORIES, [], GLOBAL_TARGET).fit(train)
-    encoded = model.transform(rows)
-    return encoded.select(
-        *FACT_KEYS, "split", GLOBAL_TARGET,
-        *[F.col(f"{c}__num").alias(f"{c}_encoded") for c in GLOBAL_CATEGORIES],
-    )
+    encoded, _ = encoded_global_rows(spark, data_dir)
+    return encoded.select(*FACT_KEYS, "split", GLOBAL_TARGET, *[f"{c}_encoded" for c in GLOBAL_CATEGORIES])

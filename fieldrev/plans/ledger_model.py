@@ -35,8 +35,8 @@ def predict_ledger_revenue(rows: DataFrame, settings: BoostSettings = LEDGER_SET
     if fit_rows.isEmpty() or valid_rows.isEmpty():
         mean = train.agg(F.coalesce(F.avg("revenue"), F.lit(0.0))).first()[0]
         return rows.select(*output, F.lit(mean).alias("predicted"))
-    features = [c for c in rows.columns if c.startswith("feature_")]
-    fitted = fit_boosted("ledger", fit_rows, valid_rows, [], features, "revenue", settings, refit_rows=train)
+    features = {c: c for c in rows.columns if c.startswith("feature_")}
+    fitted = fit_boosted("ledger", fit_rows, valid_rows, features, "revenue", settings, refit_rows=train)
     return fitted.model.transform(rows).select(*output, F.col("prediction").alias("predicted"))
 
 

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fieldrev.operators.boosting import BoostSettings, fit_boosted, regression_metrics, stopping_point
+from fieldrev.operators.encoding import fit_target_encoding
 
 
 def planted(spark, n=600, seed=5):
@@ -21,11 +22,21 @@ def planted(spark, n=600, seed=5):
     return spark.createDataFrame(rows, "id long, rig string, wells int, y double")
 
 
+FEATURES = {"rig": "rig_encoded", "wells": "wells"}
+
+
+def encoded(train, *others):
+    """``train`` and other rows with the rigs as numbers learnt from ``train``."""
+    encoding = fit_target_encoding(train, ["rig"], "y", ["id"])
+    return [encoding.encode(train, F.lit(True)), *map(encoding.encode, others)]
+
+
 def test_planted_signal_beats_the_mean(spark):
     df = planted(spark)
     train, test = df.where(F.col("id") < 450), df.where(F.col("id") >= 450)
+    train, test = encoded(train, test)
     fit, valid = train.where(F.col("id") < 360), train.where(F.col("id") >= 360)
-    fitted = fit_boosted("m", fit, valid, ["rig"], ["wells"], "y", BoostSettings(max_trees=60, learning_rate=0.3, max_depth=3, patience=5))
+    fitted = fit_boosted("m", fit, valid, FEATURES, "y", BoostSettings(max_trees=60, learning_rate=0.3, max_depth=3, patience=5))
     assert fitted.kept_trees == fitted.best_round + 1
     assert len(fitted.train_rmse) == fitted.last_round + 1 and fitted.train_rmse[-1] < fitted.train_rmse[0]
     assert abs(sum(fitted.importances.values()) - 100.0) < 1e-6
@@ -43,10 +54,10 @@ def test_planted_signal_beats_the_mean(spark):
 
 
 def test_same_seed_same_predictions(spark):
-    df = planted(spark, n=200)
+    (df,) = encoded(planted(spark, n=200))
     s = BoostSettings(max_trees=8, learning_rate=0.3, max_depth=3, subsample=0.8)
-    a = fit_boosted("a", df, None, ["rig"], ["wells"], "y", s).model.transform(df).select("id", "prediction")
-    b = fit_boosted("b", df, None, ["rig"], ["wells"], "y", s).model.transform(df).select("id", F.col("prediction").alias("p2"))
+    a = fit_boosted("a", df, None, FEATURES, "y", s).model.transform(df).select("id", "prediction")
+    b = fit_boosted("b", df, None, FEATURES, "y", s).model.transform(df).select("id", F.col("prediction").alias("p2"))
     assert a.join(b, "id").where(F.col("prediction") != F.col("p2")).count() == 0
 
 
@@ -60,12 +71,13 @@ def test_patience_ends_at_the_first_exhausted_run():
 def test_row_order_does_not_change_predictions(spark):
     df = planted(spark, n=300)
     s = BoostSettings(max_trees=6, learning_rate=0.3, max_depth=3, subsample=0.6)
-    fit = lambda rows: fit_boosted("m", rows, None, ["rig"], ["wells"], "y", s).model.transform(df).select("id", "prediction")
+    # The encoding is learnt from the rows in their new order, too.
+    fit = lambda rows: fit_boosted("m", encoded(rows)[0], None, FEATURES, "y", s).model.transform(*encoded(df)).select("id", "prediction")
     other = fit(df.orderBy(F.desc("y")).repartition(5)).withColumnRenamed("prediction", "other")
     assert fit(df).join(other, "id").where(F.abs(F.col("prediction") - F.col("other")) > 1e-6).count() == 0
 
 
 def test_one_training_row_fits(spark):
-    row = planted(spark, n=1)
-    fitted = fit_boosted("m", row, row, ["rig"], ["wells"], "y", BoostSettings(max_trees=5, patience=2), refit_rows=row)
+    (row,) = encoded(planted(spark, n=1))
+    fitted = fit_boosted("m", row, row, FEATURES, "y", BoostSettings(max_trees=5, patience=2), refit_rows=row)
     assert fitted.model.transform(row).first()["prediction"] == row.first()["y"]

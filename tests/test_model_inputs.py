@@ -1,10 +1,11 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldrev.operators.boosting import regression_metrics, stopping_point
-from fieldrev.operators.encoding import label_encode
+from fieldrev.operators.encoding import fit_target_encoding, label_encode
 from fieldrev.operators.information import mutual_information
 from fieldrev.operators.splits import ordered_split, random_split
 
@@ -65,3 +66,24 @@ def test_patience_rule():
     assert stopping_point(curve, 50, 1000) == (15, 65)
     assert stopping_point(curve, 50, 40) == (15, 39)
     assert stopping_point([3.0, 1.0, 1.0], None, 3) == (1, 2)
+
+
+def test_target_encoding_never_shows_a_row_its_own_target(spark):
+    rng = random.Random(1)
+    rows = [(i, rng.choice("ABC"), rng.choice(["x", "y", None, f"id{i}"]), rng.uniform(0, 10) if i % 9 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, geo string, c string, y double")
+    train, later = df.where("id < 300"), df.where("id >= 300")
+    encoding = fit_target_encoding(train, ["c"], "y", ["id"], within=["geo"], folds=4, smoothing=3.0)
+    folds = {r.id: r.f for r in df.select("id", F.pmod(F.xxhash64("id"), F.lit(4)).alias("f")).collect()}
+
+    def mean(geo, value, fold):
+        known = [(r[2], r[3]) for r in rows[:300] if r[1] == geo and r[3] is not None and folds[r[0]] != fold]
+        overall = sum(y for _, y in known) / len(known)
+        own = [y for c, y in known if c is not None and c == value]
+        return (sum(own) + 3 * overall) / (len(own) + 3)
+
+    got = {r.id: r.c_encoded for r in encoding.encode(train, F.lit(True)).unionByName(encoding.encode(later)).collect()}
+    assert len(got) == 400
+    for i, geo, value, _ in rows:
+        assert got[i] == pytest.approx(mean(geo, value, folds[i] if i < 300 else None), abs=1e-5)
+    assert fit_target_encoding(train.limit(0), ["c"], "y", ["id"]).encode(later).where("c_encoded = 0").count() == 100
