@@ -87,6 +87,11 @@ QUERIES = {
     "ledger_revenue_model": ledger_model.ledger_revenue_model,
     "ledger_model_metrics": ledger_model.ledger_model_metrics,
     "rebuild_all_outputs": rebuild.rebuild_all_outputs,
+    "journal_completeness_at_close": journal.journal_completeness_at_close,
+    "peak_crew_demand": journal.peak_crew_demand,
+    "repeated_ticket_revenue": reports.repeated_ticket_revenue,
+    "geounit_revenue_seasonality": reports.geounit_revenue_seasonality,
+    "walk_forward_validation": forecast.walk_forward_validation,
     "cleaned_ticket_null_counts": reports.cleaned_ticket_null_counts,
     "ticket_revenue_series_summary": reports.ticket_revenue_series_summary,
     "ledger_revenue_series_summary": reports.ledger_revenue_series_summary,

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts are summed in this type: totals don't depend on row order, and fractions of a cent count.
+MONEY = "decimal(28,8)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -65,9 +68,9 @@ def round_half_even(c, scale: int = 2) -> Column:
 
 
 def money_sum(c) -> Column:
-    """Exact sum of two-decimal money values, returned as a double.
+    """Exact sum of money values, fractions of a cent included, returned as a double.
 
     Summing as a decimal makes the total independent of partitioning and
     order, so an exactly cancelling group sums to exactly 0.
     """
-    return F.sum(_col(c).cast("decimal(20,2)")).cast("double")
+    return F.sum(_col(c).cast(MONEY)).cast("double")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldrev.functions.stats import MONEY
+
 
 def monthly_totals(df: DataFrame, keys: list[str], measures: dict[str, str], exact_money: set | None = None) -> DataFrame:
     """Sum each measure by ``keys``; rows with a null key are left out.
 
     ``measures`` maps output name to input column.  Sums skip nulls and are
     0 when every value is null.  Columns in ``exact_money`` are summed as
-    two-decimal amounts, which makes the total independent of row order.
+    decimals, which makes the total independent of row order.
     """
     exact_money = exact_money or set()
     present = df
@@ -19,7 +21,7 @@ def monthly_totals(df: DataFrame, keys: list[str], measures: dict[str, str], exa
         present = present.where(F.col(k).isNotNull())
     aggs = []
     for out, src in measures.items():
-        value = F.col(src).cast("decimal(20,2)") if out in exact_money else F.col(src)
+        value = F.col(src).cast(MONEY) if out in exact_money else F.col(src)
         aggs.append(F.coalesce(F.sum(value), F.lit(0)).cast("double").alias(out))
     return present.groupBy(*keys).agg(*aggs)
 

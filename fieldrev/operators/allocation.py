@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrev.functions import days_in_month, fiscal_month
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.cleaning import UNKNOWN
 from fieldrev.operators.skew import hot_keys, split_lookup_join
 
@@ -79,7 +80,7 @@ def ticket_fact(cleaned: DataFrame, activity_days: DataFrame) -> DataFrame:
     well); only then are the per-activity shares joined, so a hot activity
     contributes a handful of pre-aggregated rows instead of all its ticket
     rows.  What is still heavy takes its share from a small broadcast table
-    and is dealt evenly over the join's tasks.  Revenue is summed exactly as a two-decimal amount.  Rows without a
+    and is dealt evenly over the join's tasks.  Revenue is summed exactly.  Rows without a
     fiscal month are dropped after the shares are computed, so their share
     of the days is lost, as is their revenue.
     """
@@ -88,7 +89,7 @@ def ticket_fact(cleaned: DataFrame, activity_days: DataFrame) -> DataFrame:
     rows = with_fiscal_month(cleaned).where(F.col("fiscal_month").isNotNull())
     per_activity = rows.groupBy(*FACT_KEYS, "activity_id", "well_name").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("net_value").cast("decimal(20,2)")).alias("revenue"),
+        F.sum(F.col("net_value").cast(MONEY)).alias("revenue"),
     )
     heavy = hot_keys(counts, "activity_id", "ticket_rows").join(shares, "activity_id", "left").select(
         F.col("activity_id").alias("heavy_id"), F.col("days_per_row").alias("heavy_days")
@@ -124,7 +125,7 @@ def revenue_audit(cleaned: DataFrame, fact: DataFrame) -> DataFrame:
     the check is a single lazy job.  The difference is the revenue of rows
     that had no fiscal month.
     """
-    money = "decimal(38,2)"
+    money = MONEY
     before = cleaned.select(
         F.col("net_value").cast(money).alias("b"), F.lit(None).cast(money).alias("a")
     )

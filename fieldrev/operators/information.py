@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Feature values are compared as tagged strings: "v" + value, "n" for a
-# missing value, and RARE for the pooled rare values, so no tag can collide
-# with a real value and every join key is non-null.
-RARE = "r"
+# Feature values are compared as tagged strings: "v" + value, and "n" for a
+# missing value, so the tag can't collide with a real value and every join
+# key is non-null.
 MISSING = "n"
+# Values on more rows than this take the limit of what chance adds.
+FREQUENT = 200
 
 
 def _value_key(col: str):
@@ -32,20 +33,45 @@ def quantile_bins(df: DataFrame, col: str, bins: int = 10, accuracy: int = 10_00
     return df.withColumn(f"{col}_bin", b)
 
 
-def mutual_information(
-    df: DataFrame,
-    features: list[str],
-    target_bin: str,
-    min_count: int = 20,
-) -> DataFrame:
-    """(feature, mutual_information) in nats for each discrete feature.
-
-    Values seen fewer than ``min_count`` times are pooled into one value, so
-    an id-like column cannot score by memorising rows.  Only the grouping of
-    rows by value matters, so text columns score the same as any one-to-one
-    encoding of them, and a missing value is a category of its own.  The estimate is
-    sum p(x, y) ln(p(x, y) / (p(x) p(y))) over the observed cells, computed
-    from counts in a few aggregates; no cell list reaches the driver.
+def _expected_by_chance(a: Column, b: Column, n: Column) -> Column:
+    """What a value on ``a`` rows and a bin of ``b`` rows add to the estimate if the two are unrelated.
+
+    The number of rows they share is then hypergeometric.  Its weights follow
+    from each other, so they are summed from the least possible overlap up;
+    for frequent values the sum's well-known limit is used.
+    """
+    a, b, n = (x.cast("double") for x in (a, b, n))
+    start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("weights"), F.lit(0.0).alias("terms"))
+
+    def step(sums: Column, k: Column) -> Column:
+        k = k.cast("double")
+        term = F.when(k > 0, k / n * F.log(n * k / (a * b))).otherwise(0.0)
+        following = F.try_divide((a - k) * (b - k), (k + 1) * (n - a - b + k + 1))
+        return F.struct(
+            (sums["weight"] * F.coalesce(following, F.lit(0.0))).alias("weight"),
+            (sums["weights"] + sums["weight"]).alias("weights"),
+            (sums["terms"] + sums["weight"] * term).alias("terms"),
+        )
+
+    overlaps = F.sequence(F.greatest(a + b - n, F.lit(0.0)).cast("long"), F.least(a, b).cast("long"))
+    exact = F.aggregate(overlaps, start, step, lambda sums: sums["terms"] / sums["weights"])
+    return F.when(a <= FREQUENT, exact).otherwise((1 - a / n) * (1 - b / n) / (2 * n))
+
+
+def mutual_information(df: DataFrame, features: list[str], target_bin: str) -> DataFrame:
+    """(feature, mutual_information) in nats for each discrete feature, adjusted for chance.
+
+    The plain estimate, sum p(x, y) ln(p(x, y) / (p(x) p(y))) over observed
+    cells, favours features with many values: an id column tells every row
+    apart and seems to know all.  What unrelated features with the same counts
+    would score is therefore taken off, and the rest is scaled so that a
+    feature that fixes the target keeps its full score.  Unrelated features
+    score about 0, whatever their number of values.
+
+    Only the grouping of rows by value matters, so text columns score the same
+    as any one-to-one encoding of them, and a missing value is a category of
+    its own.  Everything is computed from counts in a few aggregates; no cell
+    list reaches the driver.
     """
     long = df.where(F.col(target_bin).isNotNull()).select(
         F.col(target_bin).alias("y"),
@@ -56,23 +82,23 @@ def mutual_information(
     # Count cells first: a map-side partial aggregate, so a value shared by
     # every row (a constant column) never meets a join as raw rows.  Each
     # (feature, x) key then has at most one cell per target bin.
-    raw_cells = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
-    x_counts = raw_cells.groupBy("feature", "x").agg(F.sum("nxy").alias("nx"))
-    pooled = raw_cells.join(x_counts, ["feature", "x"]).select(
-        "feature",
-        F.when(F.col("nx") >= F.lit(min_count), F.col("x")).otherwise(F.lit(RARE)).alias("x"),
-        "y",
-        "nxy",
-    )
-    cells = pooled.groupBy("feature", "x", "y").agg(F.sum("nxy").alias("nxy"))
-    n = cells.groupBy("feature").agg(F.sum("nxy").alias("n"))
+    cells = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
     px = cells.groupBy("feature", "x").agg(F.sum("nxy").alias("nx"))
-    py = cells.groupBy("feature", "y").agg(F.sum("nxy").alias("ny"))
-    terms = (
-        cells.join(px, ["feature", "x"]).join(py, ["feature", "y"]).join(n, "feature")
-        .select(
-            "feature",
-            (F.col("nxy") / F.col("n") * F.log((F.col("nxy") * F.col("n")) / (F.col("nx") * F.col("ny")))).alias("t"),
-        )
+    # One row for each feature and bin, with the feature's number of rows.
+    py = cells.groupBy("feature", "y").agg(F.sum("nxy").alias("ny")).withColumn(
+        "n", F.sum("ny").over(Window.partitionBy("feature"))
+    )
+    share = F.col("nxy") / F.col("n")
+    found = (
+        cells.join(px, ["feature", "x"]).join(py, ["feature", "y"])
+        .groupBy("feature").agg(F.sum(share * F.log(share * F.col("n") * F.col("n") / (F.col("nx") * F.col("ny")))).alias("found"))
+    )
+    # Values with equal counts expect the same, so each count is worked out once.
+    sizes = px.groupBy("feature", "nx").agg(F.count(F.lit(1)).alias("values"))
+    chance = sizes.join(py, "feature").groupBy("feature").agg(
+        F.sum(F.col("values") * _expected_by_chance(F.col("nx"), F.col("ny"), F.col("n"))).alias("chance")
     )
-    return terms.groupBy("feature").agg(F.greatest(F.sum("t"), F.lit(0.0)).alias("mutual_information"))
+    most = py.groupBy("feature").agg(F.sum(-F.col("ny") / F.col("n") * F.log(F.col("ny") / F.col("n"))).alias("most"))
+    room = F.col("most") - F.col("chance")
+    score = F.when(room > 1e-9, F.greatest((F.col("found") - F.col("chance")) / room * F.col("most"), F.lit(0.0))).otherwise(0.0)
+    return found.join(chance, "feature").join(most, "feature").select("feature", score.alias("mutual_information"))

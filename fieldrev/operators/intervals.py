@@ -198,8 +198,8 @@ def operating_days(journal: DataFrame) -> DataFrame:
     return days_from_buckets(day_bucket_summaries(journal))
 
 
-def covered_days(journal: DataFrame) -> DataFrame:
-    """(activity_id, calendar_days): the distinct dates that an activity's intervals cover.
+def covered_spans(journal: DataFrame) -> DataFrame:
+    """(activity_id, first_day, last_day): the dates that an activity's intervals cover, each in one span only.
 
     An interval covers its start date, its end date and all between; one that
     ends on an earlier date covers none.  Only the latest end date of each
@@ -216,9 +216,13 @@ def covered_days(journal: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("activity_id").orderBy("sd").rowsBetween(Window.unboundedPreceding, -1)
     first_new = F.greatest("sd", F.date_add(F.max("ed").over(earlier), 1))
-    added = F.greatest(F.datediff("ed", first_new) + 1, F.lit(0))
-    return spans.select("activity_id", added.alias("added")).groupBy("activity_id").agg(
-        F.sum("added").cast("bigint").alias("calendar_days")
+    return spans.select("activity_id", first_new.alias("first_day"), F.col("ed").alias("last_day")).where("first_day <= last_day")
+
+
+def covered_days(journal: DataFrame) -> DataFrame:
+    """(activity_id, calendar_days): the number of distinct dates that an activity's intervals cover."""
+    return covered_spans(journal).groupBy("activity_id").agg(
+        F.sum(F.datediff("last_day", "first_day") + 1).cast("bigint").alias("calendar_days")
     )
 
 

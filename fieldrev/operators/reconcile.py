@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrev.functions import base_ticket
+from fieldrev.functions.stats import MONEY
 
 
 def align_sources(sides: list[tuple[DataFrame, list[str]]], keys: list[str]) -> DataFrame:
@@ -69,15 +70,15 @@ def match_tickets(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     (as one group with status ``no_number``) and each side's revenue adds up
     to its input's.  Sums are exact before they are rounded to cents.
     """
-    amount, none = "decimal(28,8)", F.lit(None)
+    none = F.lit(None)
 
     def side(rows: DataFrame, key: str, month: str, value: str, own: str, other: str) -> DataFrame:
         return rows.select(
             base_ticket(key).alias("base_ticket"),
             F.col(month).alias(f"{own}_month"),
             none.cast("date").alias(f"{other}_month"),
-            F.col(value).cast(amount).alias(f"{own}_revenue"),
-            none.cast(amount).alias(f"{other}_revenue"),
+            F.col(value).cast(MONEY).alias(f"{own}_revenue"),
+            none.cast(MONEY).alias(f"{other}_revenue"),
             F.lit(own).alias("side"),
         )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrev.functions import fiscal_month
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.aggregates import ranked
 from fieldrev.operators.skew import hot_keys, split_lookup_join
 from fieldrev.sources import read_table
@@ -23,7 +24,7 @@ def detail_groups(tickets: DataFrame) -> DataFrame:
     """
     rows = tickets.withColumn("fiscal_month", fiscal_month("end_ts")).dropna(subset=DETAIL_KEYS)
     return rows.groupBy(*DETAIL_KEYS).agg(
-        F.coalesce(F.sum(F.col("net_value").cast("decimal(20,2)")), F.lit(0)).cast("double").alias("revenue"),
+        F.coalesce(F.sum(F.col("net_value").cast(MONEY)), F.lit(0)).cast("double").alias("revenue"),
         F.count_distinct("well_name").alias("well_count"),
     )
 

@@ -21,7 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.functions import pct_difference
+from fieldrev.functions import pct_difference, quarter_label
 from fieldrev.operators.allocation import FACT_KEYS
 from fieldrev.operators.boosting import (
     CELLMONTH_SETTINGS,
@@ -40,11 +40,14 @@ from fieldrev.plans.features import (
     GLOBAL_CATEGORIES,
     GLOBAL_NUMERIC,
     GLOBAL_TARGET,
+    GLOBAL_TEST,
+    GLOBAL_TRAIN,
     SEGMENT_CATEGORIES,
     SEGMENT_GEOUNITS,
     global_model_split,
     segment_model_rows,
 )
+from fieldrev.plans.tickets import ticket_fact_monthly
 from fieldrev.session import scratch_dir
 from fieldrev.sources import read_table, write_table
 
@@ -54,6 +57,8 @@ GLOBAL_FINAL_TREES = 100
 SEARCH_TRIALS = 10
 SEARCH_SEED = 42
 FIT_THREADS = 8
+#: Models that are only tested on the next quarter.
+WALK_SETTINGS = BoostSettings(max_trees=60, learning_rate=0.1, max_depth=5, subsample=0.8, patience=10)
 MODEL_TABLES = ["field_tickets", "journal_intervals"]
 
 _MEMO: dict = {}
@@ -296,6 +301,40 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global model retrained before each quarter on all earlier months, and tested on that quarter."""
+    first, last = GLOBAL_TRAIN[0], GLOBAL_TEST[1]
+    rows = ticket_fact_monthly(spark, data_dir).where(F.col("fiscal_month").between(first, last))
+    rows = rows.withColumn("quarter", quarter_label("fiscal_month")).cache()
+    quarters = sorted(row["quarter"] for row in rows.select("quarter").distinct().collect())
+    columns = _columns(GLOBAL_CATEGORIES, GLOBAL_NUMERIC)
+
+    def test_quarter(quarter: str) -> DataFrame:
+        train, test = rows.where(F.col("quarter") < quarter), rows.where(F.col("quarter") == quarter)
+        encoding = fit_target_encoding(train, GLOBAL_CATEGORIES, GLOBAL_TARGET, FACT_KEYS)
+        known = encoding.encode(train, F.lit(True)).cache()
+        fit, valid = _fit_valid(known)
+        fitted = fit_boosted(f"before_{quarter}", fit, valid, columns, GLOBAL_TARGET, WALK_SETTINGS, refit_rows=known)
+        n, mean = known.agg(F.count(F.lit(1)), F.avg(GLOBAL_TARGET)).first()
+        known.unpersist()
+        actual, predicted = F.col(GLOBAL_TARGET), F.col("prediction")
+        rmse = lambda guess: F.sqrt(F.avg((actual - guess) * (actual - guess)))
+        return fitted.model.transform(encoding.encode(test)).groupBy("quarter").agg(
+            F.lit(n).cast("long").alias("train_rows"),
+            F.count(F.lit(1)).alias("test_rows"),
+            F.sum(actual).alias("actual"),
+            F.sum(predicted).alias("predicted"),
+            rmse(predicted).alias("rmse"),
+            rmse(F.lit(mean)).alias("baseline_rmse"),
+        )
+
+    # The first quarter has no earlier rows.
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        tested = list(pool.map(test_quarter, quarters[1:]))
+    shape = "quarter string, train_rows long, test_rows long, actual double, predicted double, rmse double, baseline_rmse double"
+    return reduce(DataFrame.unionByName, tested, spark.createDataFrame([], shape))
+
+
 # --- reports over every fitted model -----------------------------------------
 
 def all_models(spark, data_dir) -> list[FittedBoost]:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrev.functions import duration_days
-from fieldrev.operators.intervals import covered_days, null_time_rows, operating_days, operating_days_by_month
+from fieldrev.functions import days_in_month, duration_days, fiscal_month
+from fieldrev.functions.dates import FISCAL_CUTOFF_DAY
+from fieldrev.operators.intervals import (
+    covered_days, covered_spans, null_time_rows, operating_days, operating_days_by_month, usable_journal_rows,
+)
+from fieldrev.plans.reports import capacity_monthly
 from fieldrev.sources import read_table, write_table
 
 
@@ -48,6 +52,71 @@ def activity_days_by_fiscal_month(spark: SparkSession, data_dir: str) -> DataFra
     return operating_days_by_month(journal(spark, data_dir))
 
 
+def journal_completeness_at_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each fiscal month's activity the journal held when the month closed, and when it was complete."""
+    rows = journal(spark, data_dir)
+    spans = usable_journal_rows(rows).groupBy(
+        "activity_id", F.to_date("start_ts").alias("first_day"), F.to_date("end_ts").alias("last_day")
+    ).agg(F.min("logged_at").alias("logged_at"))
+    dates = F.explode(F.sequence("first_day", "last_day", F.expr("interval 1 day"))).alias("day")
+    known = spans.where("first_day <= last_day").select("activity_id", dates, "logged_at").groupBy("activity_id", "day").agg(
+        F.min("logged_at").alias("known_at")
+    )
+    geounits = operating_days(rows).select("activity_id", "geounit")
+    month = fiscal_month("day")
+    in_time = F.to_date("known_at") <= F.date_add(month, FISCAL_CUTOFF_DAY - 1)
+    months = known.join(geounits, "activity_id").groupBy("geounit", month.alias("fiscal_month")).agg(
+        F.count(F.lit(1)).alias("activity_days"),
+        F.count_if(in_time).alias("known_at_close"),
+        F.to_date(F.max("known_at")).alias("complete_on"),
+    )
+    late = (F.col("activity_days") - F.col("known_at_close")) * 100.0 / F.col("activity_days")
+    return months.select("geounit", "fiscal_month", "activity_days", "known_at_close", late.alias("late_pct"), "complete_on")
+
+
+def daily_activities(journal_rows: DataFrame) -> DataFrame:
+    """(geounit, day, activities): how many activities run on each date, for dates with any.
+
+    An activity counts under its own geounit.  Spans only add a step up and a
+    step down, so the running number is built from one row per geounit and
+    date on which it changes.
+    """
+    geounits = operating_days(journal_rows).select("activity_id", "geounit")
+    steps = F.array(
+        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("change")),
+    )
+    changes = covered_spans(journal_rows).join(geounits, "activity_id").select("geounit", F.inline(steps)).groupBy("geounit", "day").agg(
+        F.sum("change").alias("change")
+    )
+    order = Window.partitionBy("geounit").orderBy("day")
+    running = changes.select(
+        "geounit", "day", F.sum("change").over(order).alias("activities"), F.date_sub(F.lead("day").over(order), 1).alias("until")
+    )
+    dates = F.explode(F.sequence("day", "until", F.expr("interval 1 day"))).alias("day")
+    return running.where("activities > 0").select("geounit", dates, "activities")
+
+
+def peak_crew_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most activities at once in each geounit and month, beside the crew capacity of that month."""
+    months = daily_activities(journal(spark, data_dir)).groupBy("geounit", F.trunc("day", "MM").alias("month")).agg(
+        F.max(F.struct("activities", F.datediff(F.lit("1970-01-01"), "day").alias("earliest"), "day")).alias("peak"),
+        F.sum("activities").alias("total"),
+    )
+    demand = months.select("geounit", "month", "peak.activities", F.col("peak.day").alias("day"), "total", F.lit(0.0).alias("cell_months"))
+    capacity = capacity_monthly(spark, data_dir).select(
+        "geounit", "month", F.lit(0).cast("long").alias("activities"), F.lit(None).cast("date").alias("day"),
+        F.lit(0).cast("long").alias("total"), "cell_months",
+    )
+    # Grouping pairs the two sides' rows, also those without a geounit.
+    return demand.unionByName(capacity).groupBy("geounit", "month").agg(
+        F.max("activities").alias("peak_activities"),
+        F.max("day").alias("peak_date"),
+        (F.sum("total") / days_in_month("month")).alias("mean_activities"),
+        F.sum("cell_months").alias("cell_months"),
+    )
+
+
 def run_journal_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the activity-days table under ``out_dir`` and report what was set aside.
 

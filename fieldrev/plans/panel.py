@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrev.functions import pair_count, pearson, pearson_p_value, quarter_label
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.aggregates import monthly_totals
 from fieldrev.operators.reconcile import align_sources
 from fieldrev.plans.reports import monthly_capacity, service_lines
@@ -41,7 +42,7 @@ def activity_revenue_panel(
     """
     fact = ticket_fact_monthly(spark, data_dir).where(_in_panel("fiscal_month", geounits, start, end))
     fact_m = fact.groupBy("geounit", F.col("fiscal_month").alias("month")).agg(
-        F.sum(F.col("tickets_revenue").cast("decimal(38,2)")).cast("double").alias("tickets_revenue"),
+        F.sum(F.col("tickets_revenue").cast(MONEY)).cast("double").alias("tickets_revenue"),
         F.sum("operating_cellmonth").alias("operating_cellmonth"),
     )
     lines = service_lines(read_table(spark, data_dir, "ledger_lines")).where(

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.allocation import ticket_fact
 from fieldrev.plans.features import ledger_features
 from fieldrev.plans.journal import journal_operating_days
@@ -62,7 +63,7 @@ def control_totals(spark: SparkSession, out_dir: str, run: str) -> DataFrame:
     """Rows and checked sum of each table of a run, read back from what was written."""
 
     def total(name: str, column: str | None) -> DataFrame:
-        amount = F.coalesce(F.sum(F.col(column).cast("decimal(28,8)")), F.lit(0)) if column else F.lit(None)
+        amount = F.coalesce(F.sum(F.col(column).cast(MONEY)), F.lit(0)) if column else F.lit(None)
         return read_output(spark, out_dir, name, run).agg(
             F.count(F.lit(1)).alias("row_count"), amount.cast("double").alias("control_total")
         ).select(F.lit(name).alias("table_name"), "row_count", "control_total")

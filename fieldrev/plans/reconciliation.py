@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrev.functions import pct_difference, pearson
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.aggregates import monthly_totals
 from fieldrev.operators.allocation import with_fiscal_month
 from fieldrev.operators.profiling import grouped_summary
@@ -47,8 +48,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_gaps(aligned: DataFrame) -> DataFrame:
     totals = aligned.groupBy("geounit").agg(
-        F.sum(F.col("tickets_revenue").cast("decimal(38,2)")).cast("double").alias("tickets_total"),
-        F.sum(F.col("ledger_revenue").cast("decimal(38,2)")).cast("double").alias("ledger_total"),
+        F.sum(F.col("tickets_revenue").cast(MONEY)).cast("double").alias("tickets_total"),
+        F.sum(F.col("ledger_revenue").cast(MONEY)).cast("double").alias("ledger_total"),
     )
     diff = F.col("ledger_total") - F.col("tickets_total")
     return totals.select(

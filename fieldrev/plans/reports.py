@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrev.functions import fiscal_month, month_end, parse_year_month
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.aggregates import distinct_values, money_stats, monthly_totals, ranked, value_counts
 from fieldrev.operators.profiling import null_counts
 from fieldrev.sources import read_table
@@ -28,6 +29,39 @@ def ticket_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_ticket_revenue(read_table(spark, data_dir, "field_tickets"))
 
 
+def repeated_ticket_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ticket revenue beside what exact copies of ticket rows add to it."""
+    tickets = read_table(spark, data_dir, "field_tickets")
+    rows = tickets.groupBy(*tickets.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # The two types multiply without loss.
+    value, surplus = F.col("net_value").cast("decimal(25,8)"), F.col("copies") - 1
+    total = lambda times: F.coalesce(F.sum(value * times.cast("decimal(12,0)")), F.lit(0)).cast("double")
+    months = rows.withColumn("fiscal_month", fiscal_month("end_ts")).where("geounit is not null and fiscal_month is not null")
+    return months.groupBy("geounit", "fiscal_month").agg(
+        total(F.col("copies")).alias("revenue"),
+        F.sum("copies").alias("ticket_rows"),
+        F.sum(surplus).alias("surplus_rows"),
+        total(surplus).alias("surplus_revenue"),
+    )
+
+
+def geounit_revenue_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each geounit's monthly ticket revenue with its centred yearly trend and the calendar month's usual share of it."""
+    monthly = ticket_revenue_report(spark, data_dir)
+    ends = monthly.groupBy("geounit").agg(F.min("fiscal_month").alias("first"), F.max("fiscal_month").alias("last"))
+    months = ends.select("geounit", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("fiscal_month"))
+    full = months.join(monthly, ["geounit", "fiscal_month"], "left").na.fill(0.0, ["revenue"])
+    # Each series has one row for each month from here on.
+    order = Window.partitionBy("geounit").orderBy("fiscal_month")
+    ends_half = (F.lag("revenue", 6).over(order) + F.lead("revenue", 6).over(order)) / 2
+    trend = (F.sum("revenue").over(order.rowsBetween(-5, 5)) + ends_half) / 12
+    ratio = F.when(F.col("trend") > 0, F.col("revenue") / F.col("trend"))
+    season = Window.partitionBy("geounit", F.month("fiscal_month"))
+    return full.withColumn("trend", trend).withColumn("seasonal_index", F.avg(ratio).over(season)).select(
+        "geounit", "fiscal_month", "revenue", "trend", "seasonal_index"
+    )
+
+
 def ticket_job_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per job type and their share of all rows, in percent."""
     return value_counts(read_table(spark, data_dir, "field_tickets"), "job_type", "ticket_count")
@@ -128,7 +162,7 @@ def ledger_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_geounit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total service revenue per geounit, ranked from the largest."""
     totals = ledger_revenue_report(spark, data_dir).groupBy("geounit").agg(
-        F.sum(F.col("revenue").cast("decimal(38,2)")).cast("double").alias("total_revenue")
+        F.sum(F.col("revenue").cast(MONEY)).cast("double").alias("total_revenue")
     )
     return ranked(totals, [F.desc("total_revenue"), F.asc("geounit")]).select(
         "geounit", "total_revenue", "rank"

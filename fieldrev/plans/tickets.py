@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldrev.functions.stats import MONEY
 from fieldrev.operators.allocation import (
     FACT_COLUMNS,
     allocate_days,
@@ -84,7 +85,7 @@ def revenue_check(fact: DataFrame, geounit: str = "APG", year: int = 2022, month
         (F.col("geounit") == F.lit(geounit)) & (F.col("fiscal_month") == F.lit(first))
     )
     return picked.agg(
-        F.coalesce(F.sum(F.col("tickets_revenue").cast("decimal(38,2)")), F.lit(0))
+        F.coalesce(F.sum(F.col("tickets_revenue").cast(MONEY)), F.lit(0))
         .cast("double")
         .alias("tickets_revenue")
     ).select(
@@ -102,7 +103,7 @@ def geounit_month_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame
 def monthly_activity(fact: DataFrame) -> DataFrame:
     """Revenue and cell-months per (geounit, fiscal month) of the fact."""
     return fact.groupBy("geounit", "fiscal_month").agg(
-        F.sum(F.col("tickets_revenue").cast("decimal(38,2)")).cast("double").alias("tickets_revenue"),
+        F.sum(F.col("tickets_revenue").cast(MONEY)).cast("double").alias("tickets_revenue"),
         F.sum("operating_cellmonth").alias("operating_cellmonth"),
     )
 

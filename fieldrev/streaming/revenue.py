@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldrev.functions import fiscal_month
+from fieldrev.functions.stats import MONEY
 from fieldrev.sources.schemas import FIELD_TICKETS
 from fieldrev.streaming.partials import read_partials, start_partials_stream
 
@@ -17,7 +18,7 @@ def revenue_partial(tickets: DataFrame) -> DataFrame:
         F.col("geounit").isNotNull() & F.col("fiscal_month").isNotNull()
     )
     return rows.groupBy("geounit", "fiscal_month").agg(
-        F.coalesce(F.sum(F.col("net_value").cast("decimal(20,2)")), F.lit(0)).cast("decimal(38,2)").alias("revenue")
+        F.coalesce(F.sum(F.col("net_value").cast(MONEY)), F.lit(0)).cast("decimal(38,8)").alias("revenue")
     )
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fieldrev.operators.aggregates import monthly_totals
 from fieldrev.operators.allocation import allocate_days, revenue_audit, ticket_fact, zero_revenue_groups
 from fieldrev.operators.cleaning import clean_tickets, remaining_nulls
 from fieldrev.operators.intervals import operating_days
@@ -88,3 +89,9 @@ def test_split_lookup_join_equals_plain_join(spark):
     got = sorted(split_lookup_join(rows, lookup, "k", heavy).collect(), key=lambda r: (str(r.k), r.v))
     want = sorted(rows.join(lookup, "k", "left").collect(), key=lambda r: (str(r.k), r.v))
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_fractions_of_a_cent_add_up(spark):
+    rows = [("APG", dt.date(2024, 3, 1), 0.004)] * 5
+    df = spark.createDataFrame(rows, "geounit string, month date, value double")
+    assert monthly_totals(df, ["geounit", "month"], {"total": "value"}, {"total"}).first()["total"] == 0.02

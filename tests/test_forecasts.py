@@ -18,9 +18,10 @@ def report(spark, test_data_root):
     """Each report as a pandas frame; models are fitted once, with less patience than in production to save time."""
     with pytest.MonkeyPatch.context() as patch:
         for name in ("REVENUE_SETTINGS", "CELLMONTH_SETTINGS"):
-            patch.setattr(forecast, name, replace(getattr(forecast, name), patience=4))
+            patch.setattr(forecast, name, replace(getattr(forecast, name), patience=4, max_trees=12))
         patch.setattr(forecast, "PILOT_SETTINGS", BoostSettings(max_trees=10))
         patch.setattr(forecast, "GLOBAL_PATIENCE", 4)
+        patch.setattr(forecast, "SEARCH_TRIALS", 3)
         yield lambda name: QUERIES[name](spark, os.path.join(test_data_root, "sf0.001")).toPandas()
 
 
@@ -46,7 +47,7 @@ def test_global_model_is_selected_tuned_and_scored(report):
     assert set(chosen.feature) == {*GLOBAL_CATEGORIES, *GLOBAL_NUMERIC}
     assert (chosen.selected == (chosen.importance >= chosen.importance.median())).all()
     trials = report("hyperparameter_search")
-    assert trials.trial.tolist() == list(range(1, 11)) and trials.is_best.sum() == 1
+    assert trials.trial.tolist() == [1, 2, 3] and trials.is_best.sum() == 1
     assert trials.valid_rmse[trials.is_best].item() == trials.valid_rmse.min()
     assert trials.n_trees.between(50, 100).all() and trials.max_depth.between(4, 6).all()
     periods = report("global_revenue_model")

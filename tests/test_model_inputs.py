@@ -43,8 +43,17 @@ def test_mutual_information_of_copy_and_noise(spark):
     assert got["other"] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_columns_of_any_width_score_nothing_by_chance(spark):
+    rng = random.Random(4)
+    rows = [(i % 10, f"id{i}", rng.randrange(3000), rng.randrange(500), rng.randrange(8), (i % 10) // 2 if rng.random() < 0.5 else 9) for i in range(6000)]
+    df = spark.createDataFrame(rows, "y int, id string, pairs int, dozens int, few int, half int")
+    got = {r.feature: r.mutual_information for r in mutual_information(df, ["id", "pairs", "dozens", "few", "half"], "y").collect()}
+    assert got.pop("half") > 0.5
+    assert all(score < 0.05 for score in got.values()), got
+
+
 def test_mutual_information_of_text_with_missing_values(spark):
-    # A missing value is a category of its own; rare values pool together.
+    # A missing value is a category of its own; unique values tell nothing.
     rows = [(i % 2, None if i % 2 else "x", "a" if i % 2 else "b", f"id{i}") for i in range(400)]
     df = spark.createDataFrame(rows, "y int, gap string, text string, unique string")
     got = {r.feature: r.mutual_information for r in mutual_information(df, ["gap", "text", "unique"], "y").collect()}
