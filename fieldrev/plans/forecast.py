@@ -58,7 +58,7 @@ SEARCH_TRIALS = 10
 SEARCH_SEED = 42
 FIT_THREADS = 8
 #: Models that are only tested on the next quarter.
-WALK_SETTINGS = BoostSettings(max_trees=60, learning_rate=0.1, max_depth=5, subsample=0.8, patience=10)
+WALK_SETTINGS = BoostSettings(max_trees=60, learning_rate=0.1, max_depth=4, subsample=0.7, patience=10)
 MODEL_TABLES = ["field_tickets", "journal_intervals"]
 
 _MEMO: dict = {}
@@ -309,17 +309,20 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarters = sorted(row["quarter"] for row in rows.select("quarter").distinct().collect())
     columns = _columns(GLOBAL_CATEGORIES, GLOBAL_NUMERIC)
 
-    def test_quarter(quarter: str) -> DataFrame:
+    def encode(quarter: str) -> tuple[str, DataFrame, DataFrame]:
+        """Earlier rows and the quarter's own, written out so that no lookup table stays in memory."""
         train, test = rows.where(F.col("quarter") < quarter), rows.where(F.col("quarter") == quarter)
         encoding = fit_target_encoding(train, GLOBAL_CATEGORIES, GLOBAL_TARGET, FACT_KEYS)
-        known = encoding.encode(train, F.lit(True)).cache()
+        return quarter, encoding.encode(train, F.lit(True)).checkpoint(), encoding.encode(test).checkpoint()
+
+    def test_quarter(encoded: tuple[str, DataFrame, DataFrame]) -> DataFrame:
+        quarter, known, test = encoded
         fit, valid = _fit_valid(known)
         fitted = fit_boosted(f"before_{quarter}", fit, valid, columns, GLOBAL_TARGET, WALK_SETTINGS, refit_rows=known)
         n, mean = known.agg(F.count(F.lit(1)), F.avg(GLOBAL_TARGET)).first()
-        known.unpersist()
         actual, predicted = F.col(GLOBAL_TARGET), F.col("prediction")
         rmse = lambda guess: F.sqrt(F.avg((actual - guess) * (actual - guess)))
-        return fitted.model.transform(encoding.encode(test)).groupBy("quarter").agg(
+        return fitted.model.transform(test).groupBy("quarter").agg(
             F.lit(n).cast("long").alias("train_rows"),
             F.count(F.lit(1)).alias("test_rows"),
             F.sum(actual).alias("actual"),
@@ -329,8 +332,9 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     # The first quarter has no earlier rows.
+    encoded = [encode(quarter) for quarter in quarters[1:]]
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        tested = list(pool.map(test_quarter, quarters[1:]))
+        tested = list(pool.map(test_quarter, encoded))
     shape = "quarter string, train_rows long, test_rows long, actual double, predicted double, rmse double, baseline_rmse double"
     return reduce(DataFrame.unionByName, tested, spark.createDataFrame([], shape))
 

@@ -19,6 +19,7 @@ def report(spark, test_data_root):
     with pytest.MonkeyPatch.context() as patch:
         for name in ("REVENUE_SETTINGS", "CELLMONTH_SETTINGS"):
             patch.setattr(forecast, name, replace(getattr(forecast, name), patience=4, max_trees=12))
+        patch.setattr(forecast, "WALK_SETTINGS", BoostSettings(max_trees=8, patience=3))
         patch.setattr(forecast, "PILOT_SETTINGS", BoostSettings(max_trees=10))
         patch.setattr(forecast, "GLOBAL_PATIENCE", 4)
         patch.setattr(forecast, "SEARCH_TRIALS", 3)
@@ -83,6 +84,15 @@ def test_importances_and_errors_of_each_model(report):
         assert metrics.loc[name, "n"] == len(own) and metrics.loc[name, "rmse"] == pytest.approx(math.sqrt(squares / len(own)))
 
 
+def test_each_quarter_is_tested_on_earlier_rows_alone(report):
+    got, fact = report("walk_forward_validation").set_index("quarter"), report("global_model_split")
+    assert got.index.tolist() == ["2023Q1", "2023Q2", "2023Q3", "2023Q4", "2024Q1", "2024Q2"]
+    for quarter, row in got.iterrows():
+        train, test = fact[fact.quarter < quarter].tickets_revenue, fact[fact.quarter == quarter].tickets_revenue
+        assert (row.train_rows, row.test_rows, row.actual) == (len(train), len(test), pytest.approx(test.sum()))
+        assert row.baseline_rmse == pytest.approx(math.sqrt(((test - train.mean()) ** 2).mean())) and math.isfinite(row.rmse)
+
+
 def test_saved_model_scores_the_same(report):
     (row,) = report("model_save_reload").itertuples()
     assert row.same_parameters and row.max_abs_difference == 0 and row.rows_scored > 0
