@@ -1,125 +1,107 @@
 """Profiles, summary statistics, histograms and density curves.
 
-Exact quantiles are found without gathering a column in one place.  Each
-group first gets a mergeable quantile sketch (``percentile_approx``), whose
-rank error is at most ``n / accuracy``.  Two sketch values bracket every
-wanted rank; one aggregate counts the values below the bracket and only the
-values inside it, about ``4 n / accuracy`` per wanted rank, are ranked
-exactly.  Values are first collapsed to (value, count) pairs, so a value
-repeated a billion times is one row.
+Exact quantiles are found without gathering a column in one place.  Values
+are first collapsed to (value, count) pairs, so a value repeated a billion
+times is one row.  The pairs are counted in cells of values that agree in
+their leading bits; running counts over the cells tell which of them hold the
+wanted ranks, and only the values in those are ranked one by one.  All of it
+comes from one reading of the input.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 SUMMARY_COLUMNS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-DEFAULT_ACCURACY = 100_000
+SUMMARY_PROBS = [0.25, 0.5, 0.75]
+DEFAULT_ACCURACY = 1 << 14
+
+
+def _leading_bits(v: Column, accuracy: int) -> Column:
+    """``v`` rounded to at most ``accuracy`` steps for each doubling; never falls as ``v`` rises.
+
+    The sum and difference with a multiple of ``v`` push its last bits out.
+    Numbers near the end of the range, infinities and NaN stay as they are.
+    """
+    scaled = v * F.lit(float(2 ** (54 - accuracy.bit_length()) + 1))
+    return F.coalesce(F.when(F.abs(v) > 1e290, v).otherwise(scaled - (scaled - v)), F.lit(0.0))
+
+
+def _summary_with_quantiles(
+    long: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int, few_groups: bool
+) -> DataFrame:
+    """``keys``, count, mean, std, min, max and ``q<i>`` for each probability."""
+    # A struct is never null and compares equal where its fields are both null.
+    v = long.select(F.struct(*keys).alias("group"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    pairs = v.groupBy("group", "v").agg(F.count(F.lit(1)).alias("c")).withColumn("cell", _leading_bits(F.col("v"), accuracy))
+    # Sums of distances from the cell keep their digits where sums of squares would not.
+    off = F.col("v") - F.col("cell")
+    cells = pairs.groupBy("group", "cell").agg(
+        F.sum("c").alias("in_cell"), F.sum(F.col("c") * off).alias("off"), F.sum(F.col("c") * off * off).alias("off2"),
+        F.min("v").alias("least"), F.max("v").alias("most"),
+    )
+    whole = Window.partitionBy("group")
+    so_far = whole.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("mean") - F.col("cell")
+    cells = (
+        cells.withColumn("upto", F.sum("in_cell").over(so_far))
+        .withColumn("count", F.sum("in_cell").over(whole))
+        .withColumn("mean", F.sum(F.col("in_cell") * F.col("cell") + F.col("off")).over(whole) / F.col("count"))
+        .withColumn("squares", F.sum(F.col("off2") - 2 * gap * F.col("off") + F.col("in_cell") * gap * gap).over(whole))
+        .withColumn("min", F.min("least").over(whole))
+        .withColumn("max", F.max("most").over(whole))
+    )
+    # The 0-based ranks on either side of each quantile.
+    places = [F.lit(float(p)) * (F.col("count") - 1) for p in probs]
+    ranks = [r for at in places for r in (F.floor(at), F.ceil(at))]
+    holds = lambda rank, size: (rank < F.col("upto")) & (rank >= F.col("upto") - F.col(size))
+    wanted = cells.where(reduce(or_, [holds(r, "in_cell") for r in ranks]))
+    wanted = wanted.select("group", "cell", (F.col("upto") - F.col("in_cell")).alias("below"), "count", "mean", "squares", "min", "max")
+    within = Window.partitionBy("group", "cell").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = pairs.join(F.broadcast(wanted) if few_groups else wanted, ["group", "cell"]).withColumn(
+        "upto", F.col("below") + F.sum("c").over(within)
+    )
+    found = ranked.groupBy("group", "count", "mean", "squares", "min", "max").agg(
+        *[F.max(F.when(holds(r, "c"), F.col("v"))).alias(f"at{i}") for i, r in enumerate(ranks)]
+    )
+    lower, upper = ([F.col(f"at{2 * i + side}") for i in range(len(probs))] for side in (0, 1))
+    return found.select(
+        *[F.col("group")[k].alias(k) for k in keys],
+        "count",
+        "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.greatest("squares", F.lit(0.0)) / (F.col("count") - 1))).alias("std"),
+        "min",
+        "max",
+        *[
+            F.when(lo == hi, lo).otherwise(lo + (at - F.floor(at)) * (hi - lo)).alias(f"q{i}")
+            for i, (at, lo, hi) in enumerate(zip(places, lower, upper))
+        ],
+    )
 
 
 def exact_quantiles(
-    long: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    extra_aggs: list | None = None,
+    long: DataFrame, keys: list[str], value: str, probs: list[float],
+    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with a column ``q<i>`` per probability, the
     value at position ``p * (n - 1)`` of the group's sorted non-null values,
     interpolating between neighbours (values 1, 2, 3, 4 give 1.75, 2.5 and
-    3.25 for the quartiles).  ``extra_aggs`` (named aggregate columns over
-    ``v``, the value as a double) are computed in the same pass as the
-    sketch and returned beside the quantiles.
+    3.25 for the quartiles).  Null keys form a group; groups without a value
+    are left out.
+
+    ``accuracy`` is the most cells for each doubling of the values.  A row for each group and wanted rank is broadcast; where
+    ``keys`` have as many values as the data has rows, unset ``few_groups``.
     """
-    extra_aggs = extra_aggs or []
-    v = long.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    pairs = v.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    margin = 3.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    sketch = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lo_p, accuracy).alias("lo"),
-        F.percentile_approx("v", hi_p, accuracy).alias("hi"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-        *extra_aggs,
-    )
-    extra_names = [c for c in sketch.columns if c not in [*keys, "n", "lo", "hi", "vmin", "vmax"]]
-    # One target row per (group, probability, neighbour): the 0-based rank
-    # wanted and the bracket that holds it.  A group of at most ``accuracy``
-    # values is ranked whole; a larger one has at least 3 ranks of slack on
-    # either side of the sketch values.
-    small = F.col("n") <= F.lit(accuracy)
-    targets = sketch.select(
-        *keys,
-        "n",
-        F.posexplode(
-            F.arrays_zip(
-                F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                F.col("lo").alias("lo"),
-                F.col("hi").alias("hi"),
-            )
-        ).alias("qi", "t"),
-        "vmin",
-        "vmax",
-    ).select(
-        *keys,
-        "qi",
-        F.col("t.p").alias("p"),
-        (F.col("t.p") * (F.col("n") - 1)).alias("pos"),
-        F.when(small | (F.col("t.p") <= margin), F.col("vmin")).otherwise(F.col("t.lo")).alias("lo"),
-        F.when(small | (F.col("t.p") >= 1 - margin), F.col("vmax")).otherwise(F.col("t.hi")).alias("hi"),
-        "n",
-    )
-    targets = targets.select(
-        "*",
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    F.floor("pos").cast("long"),
-                    F.least(F.floor("pos").cast("long") + 1, F.col("n") - 1),
-                )
-            )
-        ).alias("rank"),
-    )
-    # Values below each bracket, and the values inside it.
-    joined = pairs.join(targets, keys, "inner")
-    below = joined.where(F.col("v") < F.col("lo")).groupBy(*keys, "qi", "rank").agg(
-        F.sum("c").alias("below")
-    )
-    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    inside = inside.join(below, [*keys, "qi", "rank"], "left").fillna(0, ["below"])
-    w = Window.partitionBy(*keys, "qi", "rank").orderBy("v")
-    cum = F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    located = inside.select(*keys, "qi", "rank", "pos", "v", (F.col("below") + cum).alias("upto"))
-    # The value at the rank is the first whose running count passes it.
-    picked = located.where(F.col("upto") > F.col("rank")).groupBy(*keys, "qi", "rank", "pos").agg(
-        F.min_by("v", "upto").alias("at")
-    )
-    interp = picked.groupBy(*keys, "qi", "pos").agg(
-        F.min_by("at", "rank").alias("lower"),
-        F.max_by("at", "rank").alias("upper"),
-        F.min("rank").alias("r0"),
-    )
-    interp = interp.select(
-        *keys,
-        "qi",
-        (F.col("lower") + (F.col("pos") - F.col("r0")) * (F.col("upper") - F.col("lower"))).alias("q"),
-    )
-    wide = interp.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
-    )
-    if not extra_names:
-        return wide
-    return sketch.select(*keys, *extra_names).join(wide, keys, "left")
+    out = _summary_with_quantiles(long, keys, value, probs, accuracy, few_groups)
+    return out.select(*keys, *[f"q{i}" for i in range(len(probs))])
 
 
 def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name", value_col: str = "value") -> DataFrame:
@@ -137,19 +119,9 @@ def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name", value
 
 
 def grouped_summary(long: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """count, mean, std (n - 1), min, quartiles and max of ``value`` per group."""
-    stats = [
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ]
-    out = exact_quantiles(long, keys, value, [0.25, 0.5, 0.75], extra_aggs=stats).select(
-        *keys, "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
-    )
-    return out.select(*keys, *SUMMARY_COLUMNS)
+    """count, mean, std (n - 1), min, quartiles and max of ``value`` per group; groups should be few."""
+    out = _summary_with_quantiles(long, keys, value, SUMMARY_PROBS, DEFAULT_ACCURACY, few_groups=True)
+    return out.withColumnsRenamed({"q0": "p25", "q1": "p50", "q2": "p75"}).select(*keys, *SUMMARY_COLUMNS)
 
 
 def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -225,17 +197,15 @@ def auto_histogram(values: DataFrame, value: str) -> DataFrame:
     bin list is generated by ``range`` on the executors.
     """
     x = values.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = x.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.lit(0).alias("g"))
-    quart = exact_quantiles(x.withColumn("g", F.lit(0)), ["g"], "x", [0.25, 0.75])
-    row = stats.join(quart, "g", "left").first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
+    row = describe(x).first()
     spark = values.sparkSession
     schema = "bin int, lower double, upper double, count bigint"
-    if not n:
+    if row is None:
         return spark.createDataFrame([], schema)
+    n, lo, hi = row["count"], row["min"], row["max"]
     if lo == hi:
         return spark.createDataFrame([(0, lo - 0.5, hi + 0.5, int(n))], schema)
-    iqr = (row["q1"] - row["q0"]) if row["q0"] is not None else 0.0
+    iqr = row["p75"] - row["p25"]
     sturges = (hi - lo) / (math.log2(n) + 1.0)
     width = sturges if iqr <= 0 else min(sturges, 2.0 * iqr * n ** (-1.0 / 3.0))
     bins = max(1, math.ceil((hi - lo) / width))

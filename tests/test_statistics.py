@@ -30,6 +30,32 @@ def test_exact_quantiles_through_the_sketch_path(spark):
         assert [row.q0, row.q1, row.q2] == pytest.approx(list(want))
 
 
+def test_quantiles_of_odd_groups(spark):
+    groups = {
+        None: [1e300, -1e300, 5.0], "same start": (1.7e9 + np.arange(500) / 7).tolist(), "signs": [-3.0, -0.0, 0.0, 2.5, -1e-310],
+        "endless": [1.0, float("inf"), float("inf"), 2.0], "none": [None], "one": [4.25],
+    }
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double").repartition(7)
+    for few in (True, False):
+        got = {r.g: [r.q0, r.q1, r.q2] for r in exact_quantiles(df, ["g"], "v", [0.0, 0.3, 1.0], few_groups=few).collect()}
+        assert got.keys() == groups.keys() - {"none"}
+        assert got.pop("endless") == [1.0, pytest.approx(1.9), float("inf")]
+        for g, values in got.items():
+            assert values == pytest.approx(list(np.quantile(groups[g], [0.0, 0.3, 1.0]))), g
+
+
+def test_summary_reads_its_input_once(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    values = 1e9 + rng.normal(size=2000)
+    spark.createDataFrame(pd.DataFrame({"x": values, "y": -values})).write.parquet(str(tmp_path / "t"))
+    summary = describe(spark.read.parquet(str(tmp_path / "t")))
+    rows = {r.column_name: r for r in summary.collect()}
+    assert rows["x"].std == pytest.approx(np.std(values, ddof=1)) and rows["y"].mean == pytest.approx(-np.mean(values))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    plan = plan[: plan.index("Initial Plan")] if "Initial Plan" in plan else plan
+    assert "ReusedExchange" in plan
+
+
 def test_value_counts_share_of_all_rows(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "c string")
     got = {r.c: (r["count"], r.percentage) for r in value_counts(df, "c").collect()}
