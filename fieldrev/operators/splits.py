@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_HASH_BUCKETS = 64
+# So many that the rows of one bucket are few, and their counts still fit the driver.
+_HASH_BUCKETS = 1 << 16
 _UNIT = float(1 << 53)
 
 
@@ -53,9 +54,8 @@ def ordered_split(
     ``keys`` order.  The counts are small tables (one row per date, one per
     bucket) and are read on the driver.
     """
-    n = df.count()
-    cut = int(fraction * n)
     per_value = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("c")).orderBy(order_col).collect()
+    cut = int(fraction * sum(row["c"] for row in per_value))
     before, boundary, need = 0, None, 0
     for row in per_value:
         if before + row["c"] > cut:

@@ -16,6 +16,7 @@ def start_operating_days_stream(
     state_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = 64,
 ) -> StreamingQuery:
     """Stream journal files and keep per-(activity, start date) summaries.
 
@@ -24,11 +25,11 @@ def start_operating_days_stream(
     activity's earlier days are replaced rather than added to.
     """
     return start_partials_stream(
-        spark, source_dir, JOURNAL_INTERVALS, state_dir, day_bucket_summaries,
-        max_files_per_trigger, available_now, name=None,
+        spark, source_dir, JOURNAL_INTERVALS, state_dir, day_bucket_summaries, merge_day_buckets,
+        max_files_per_trigger, available_now, merge_every,
     )
 
 
 def operating_days_now(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current operating days per activity from every partial so far."""
-    return days_from_buckets(merge_day_buckets(read_partials(spark, state_dir).drop("batch_id")))
+    """Current operating days per activity from all entries so far."""
+    return days_from_buckets(merge_day_buckets(read_partials(spark, state_dir)))

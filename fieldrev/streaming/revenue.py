@@ -22,22 +22,26 @@ def revenue_partial(tickets: DataFrame) -> DataFrame:
     )
 
 
+def merge_revenue(partials: DataFrame) -> DataFrame:
+    """Combine several partials of the same (geounit, fiscal month)."""
+    return partials.groupBy("geounit", "fiscal_month").agg(F.sum("revenue").cast("decimal(38,8)").alias("revenue"))
+
+
 def start_revenue_stream(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = 64,
 ) -> StreamingQuery:
     """Stream ticket files in any order; rows of any fiscal month are kept."""
     return start_partials_stream(
-        spark, source_dir, FIELD_TICKETS, state_dir, revenue_partial, max_files_per_trigger, available_now
+        spark, source_dir, FIELD_TICKETS, state_dir, revenue_partial, merge_revenue,
+        max_files_per_trigger, available_now, merge_every,
     )
 
 
 def revenue_now(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current revenue per (geounit, fiscal month) from every partial so far."""
-    partials = read_partials(spark, state_dir)
-    return partials.groupBy("geounit", "fiscal_month").agg(
-        F.sum("revenue").cast("double").alias("revenue")
-    )
+    """Current revenue per (geounit, fiscal month) from all tickets so far."""
+    return merge_revenue(read_partials(spark, state_dir)).withColumn("revenue", F.col("revenue").cast("double"))

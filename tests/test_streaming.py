@@ -10,6 +10,7 @@ from fieldrev.operators.intervals import operating_days
 from fieldrev.plans.reports import monthly_ticket_revenue
 from fieldrev.sources.schemas import FIELD_TICKETS, JOURNAL_INTERVALS
 from fieldrev.streaming.journal import operating_days_now, start_operating_days_stream
+from fieldrev.streaming.partials import read_partials
 from fieldrev.streaming.revenue import revenue_now, start_revenue_stream
 from tests.test_fact import tickets
 from tests.test_operating_days import CASES
@@ -50,3 +51,23 @@ def test_revenue_stream_equals_batch(spark):
     start_revenue_stream(spark, os.path.join(landing, "*"), state, max_files_per_trigger=1).awaitTermination()
     start_revenue_stream(spark, os.path.join(landing, "*"), state).awaitTermination()
     assert rows_of(revenue_now(spark, state)) == rows_of(monthly_ticket_revenue(spark.createDataFrame(t.collect(), FIELD_TICKETS)))
+
+
+def test_merged_partials_hold_the_whole_state(spark):
+    root = tempfile.mkdtemp(prefix="fieldrev-stream-test-")
+    landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
+    t = spark.createDataFrame(tickets(spark).collect() * 5, FIELD_TICKETS)
+    t.repartition(5).write.parquet(os.path.join(landing, "a"))
+    start = lambda: start_revenue_stream(
+        spark, os.path.join(landing, "*"), state, max_files_per_trigger=1, merge_every=2
+    ).awaitTermination()
+    start()
+    assert rows_of(revenue_now(spark, state)) == rows_of(monthly_ticket_revenue(t))
+    t.write.parquet(os.path.join(landing, "b"))
+    start()
+    assert rows_of(revenue_now(spark, state)) == rows_of(monthly_ticket_revenue(t.union(t)))
+    eras = sorted(int(name) for name in os.listdir(os.path.join(state, "partials")))
+    assert len(eras) > 2
+    # What the latest era doesn't hold any more is never read.
+    assert all(f"/partials/{eras[-1]}/" in name for name in read_partials(spark, state).inputFiles())
+    assert len(os.listdir(os.path.join(state, "partials", str(eras[-1])))) <= 2
