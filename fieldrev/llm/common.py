@@ -38,3 +38,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'llm')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, spread_by: str, parts: int = 64) -> DataFrame:
+    """Inner join on ``key`` in which no task gets all rows of a hot key.
+
+    ``hot`` holds the few hundred keys at most that have many ``rows``.  Those
+    are dealt over ``parts`` tasks by a hash of ``spread_by``, and what
+    ``table`` has for them is repeated in each.
+    """
+    hot = F.broadcast(hot.select(key, F.lit(True).alias("is_hot")))
+    part = F.when(F.col("is_hot"), F.pmod(F.xxhash64(spread_by), F.lit(parts))).otherwise(0).cast("int")
+    all_parts = F.when(F.col("is_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    dealt = rows.join(hot, key, "left").withColumn("part", part).drop("is_hot")
+    repeated = table.join(hot, key, "left").withColumn("part", F.explode(all_parts)).drop("is_hot")
+    return dealt.join(repeated, [key, "part"]).drop("part")

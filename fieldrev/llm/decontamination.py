@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrev.llm.arrow_text import LOWER, hash_spans, mix, ngram_hashes, text_blocks, word_spans
-from fieldrev.llm.common import read_documents, staged
+from fieldrev.llm.arrow_text import LOWER, flat_ranges, hash_spans, mix, ngram_hashes, text_blocks, word_spans
+from fieldrev.llm.common import read_documents, spread_join, staged
+from fieldrev.operators.skew import hot_keys
 
 #: Only letters, digits and bytes beyond ASCII belong to words here; A-Z become a-z.
 _PLAIN = LOWER.copy()
@@ -28,10 +29,10 @@ FILTER_BITS = 24
 
 
 def _token_batches(seed_words: int, seed_filter) -> callable:
-    """A function for mapInArrow: ids and texts in, ids, word hashes and distinct seeds out.
+    """A function for mapInArrow: ids and texts in, ids, word hashes and seeds out.
 
-    With a filter, only seeds that it may hold are returned, and only rows
-    that have some.
+    With a filter, only seeds that it may hold are returned, each once, and
+    only rows that have some.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,8 @@ def _token_batches(seed_words: int, seed_filter) -> callable:
                     own = places[bounds[i] : bounds[i + 1]]
                     own = own[own <= words[i + 1] - seed_words]  # a run may not reach into the next text
                     if len(own):
-                        rows.append((i, hashes[words[i] : words[i + 1]].view(np.int64), np.unique(runs[own]).view(np.int64)))
+                        seeds = runs[own] if seed_filter is None else np.unique(runs[own])
+                        rows.append((i, hashes[words[i] : words[i + 1]].view(np.int64), seeds.view(np.int64)))
                 for i in np.flatnonzero((np.diff(words) > 0) & (np.diff(words) < seed_words)):
                     # A shorter text has one seed, all its words, which only a text of the same words shares.
                     own = hashes[words[i] : words[i + 1]]
@@ -68,34 +70,71 @@ def _token_batches(seed_words: int, seed_filter) -> callable:
     return tokens
 
 
+def _codes(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in the sorted ``known`` ones, or -1."""
+    places = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[places] == values, places, -1)
+
+
+def _match_ends(a: np.ndarray, b: np.ndarray, beside_a: np.ndarray, beside_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ``(i, j)`` with ``a[i] == b[j]`` and different words beside them."""
+    width = int(max(beside_a.max(), beside_b.max())) + 1
+    order = np.argsort(a * width + beside_a, kind="stable")
+    keys = (a * width + beside_a)[order]
+    find = lambda wanted, side="left": np.searchsorted(keys, wanted, side)
+    same = b * width + beside_b
+    # Equal runs of the item lie next to each other; those with the same word beside them are left out.
+    starts = np.concatenate([find(b * width), find(same, "right")])
+    counts = np.concatenate([find(same), find((b + 1) * width)]) - starts
+    i, j = order[flat_ranges(starts, counts)], np.repeat(np.tile(np.arange(len(b)), 2), counts)
+    return i, j
+
+
+def longest_matches(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """``(-words, place in item, place in doc)`` of all passages of at least ``least`` words that can't be extended.
+
+    Only their first and last places are listed, so long runs of equal words
+    cost no more than their number of passages.
+    """
+    grams, a = np.unique(ngram_hashes(item, least), return_inverse=True)
+    if not len(grams):
+        return []
+    b = _codes(grams, ngram_hashes(doc, least))
+    there = np.flatnonzero(b >= 0)
+    if not len(there):
+        return []
+    # Words beside a run: 0 past the item's ends, 1 past the document's or unknown to the item.
+    known = np.unique(item)
+    item_words = np.concatenate([[0], _codes(known, item) + 2, [0]])
+    doc_words = np.concatenate([[1], _codes(known, doc) + 2, [1]])
+    ends = []
+    for step in (0, least + 1):
+        i, j = _match_ends(a, b[there], item_words[step : step + len(a)], doc_words[there + step])
+        by = np.lexsort((i, there[j] - i))
+        ends.append((i[by], there[j[by]]))
+    # On each diagonal first and last places take turns.
+    (first, place), (last, _) = ends
+    return list(zip((first - last - least).tolist(), first.tolist(), place.tolist()))
+
+
 def tile(item: np.ndarray, doc: np.ndarray, least: int) -> int:
     """How many words of ``item`` greedy string tiling covers with passages of at least ``least`` words of ``doc``."""
-    a, b = ngram_hashes(item, least), ngram_hashes(doc, least)
-    order = np.argsort(a, kind="stable")
-    low, high = np.searchsorted(a[order], b), np.searchsorted(a[order], b, "right")
-    there = np.repeat(np.arange(len(b)), high - low)
-    here = order[np.concatenate([np.arange(x, y) for x, y in zip(low, high) if y > x] or [np.zeros(0, int)])]
-    # Hits that follow each other on one diagonal form one longer match.
-    by = np.lexsort((here, there - here))
-    here, there = here[by], there[by]
-    new = np.ones(len(here), bool)
-    new[1:] = (np.diff(here) != 1) | (np.diff(there) != 1)
-    begins = np.flatnonzero(new)
-    sizes = np.diff(np.append(begins, len(here))) + least - 1
-    matches = [(-int(n), int(here[i]), int(there[i])) for n, i in zip(sizes, begins)]
+    matches = longest_matches(item, doc, least)
     heapq.heapify(matches)
     used_item, used_doc = np.zeros(len(item), bool), np.zeros(len(doc), bool)
-    while matches:
+    free = len(item)  # the longest run of words in the item that is still open
+    while matches and free >= least:
         n, i, j = heapq.heappop(matches)
-        n = -n
-        taken = np.flatnonzero(used_item[i : i + n] | used_doc[j : j + n])
+        taken = np.flatnonzero(used_item[i : i - n] | used_doc[j : j - n])
         if not len(taken):
-            used_item[i : i + n] = used_doc[j : j + n] = True
+            used_item[i : i - n] = used_doc[j : j - n] = True
+            free = np.diff(np.flatnonzero(np.concatenate([[True], used_item, [True]]))).max() - 1
             continue
-        edges = np.concatenate([[-1], taken, [n]])
-        for start, end in zip(edges[:-1] + 1, edges[1:]):
-            if end - start >= least:
-                heapq.heappush(matches, (int(start - end), int(i + start), int(j + start)))
+        edges = np.concatenate([[-1], taken, [-n]])
+        sizes = np.diff(edges) - 1
+        for k in np.flatnonzero(sizes >= least):
+            start = int(edges[k]) + 1
+            heapq.heappush(matches, (-int(sizes[k]), i + start, j + start))
     return int(used_item.sum())
 
 
@@ -126,13 +165,21 @@ def find_contamination(
         seed_filter[cell] = bits & (1 << 64) - 1
     shared = spark.sparkContext.broadcast(seed_filter)
     hits = staged(pick(docs, doc_id, text).mapInArrow(_token_batches(least_words, shared), shape), "hits")
-    seeds = items.select(F.col("id").alias("item_id"), F.explode("seeds").alias("seed"))
-    pairs = (
-        hits.select(F.col("id").alias("doc_id"), F.explode("seeds").alias("seed"))
-        .join(seeds, "seed")
-        .select("doc_id", "item_id")
-        .distinct()
+    found = hits.select(F.col("id").alias("doc_id"), F.explode("seeds").alias("seed"))
+    n_docs = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n_docs"))
+    # Enough coverage takes a shared seed for every ``least_words`` words, so an item
+    # may leave out one place fewer than that: those whose seeds most documents have.
+    spare = F.ceil((F.size("words") * coverage - 1e-6) / least_words) - 1
+    seeds = (
+        items.select(F.col("id").alias("item_id"), spare.alias("spare"), F.explode("seeds").alias("seed"))
+        .groupBy("item_id", "spare", "seed")
+        .agg(F.count(F.lit(1)).alias("places"))
+        .join(n_docs, "seed")
+        .withColumn("so_far", F.sum("places").over(Window.partitionBy("item_id").orderBy(F.desc("n_docs"), "seed")))
+        .where(F.col("so_far") > F.col("spare"))
+        .select("item_id", "seed")
     )
+    pairs = spread_join(found, seeds, "seed", hot_keys(n_docs, "seed", "n_docs"), "doc_id").select("doc_id", "item_id").distinct()
     held = pairs.join(items.select(F.col("id").alias("item_id"), F.col("words").alias("item")), "item_id")
     both = held.join(hits.select(F.col("id").alias("doc_id"), "words"), "doc_id")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import SPACES, lower_ascii, read_documents
+from fieldrev.llm.common import SPACES, lower_ascii, read_documents, spread_join
+from fieldrev.operators.skew import hot_keys
 
 
 def _key_chars(line: Column) -> Column:
@@ -31,33 +32,39 @@ def dedup_lines(
     count as one document and lose the same lines.  Rows without a
     ``doc_id`` don't count as documents and stay whole.
     """
-    lines = docs.withColumn("lines", F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    version = "_".join(["version", *docs.columns])  # longer than any other column's name, so it clashes with none
+    lines = docs.withColumns({"lines": F.split(body, "\n"), version: F.xxhash64(body)})
+    named = lines.where(F.col(doc_id).isNotNull())
     # One row per document and distinct key; short keys never leave the scan.
-    held = lines.select(
-        F.col(doc_id).alias("holder"),
-        F.explode(
-            F.array_distinct(F.transform(F.filter("lines", lambda x: _key_chars(x) >= min_chars), _key_hash))
-        ).alias("line_hash"),
-    ).where(F.col("holder").isNotNull())
     common = (
-        held.groupBy("line_hash")
+        named.select(
+            F.col(doc_id).alias("holder"),
+            F.explode(
+                F.array_distinct(F.transform(F.filter("lines", lambda x: _key_chars(x) >= min_chars), _key_hash))
+            ).alias("line_hash"),
+        )
+        .groupBy("line_hash")
         .agg(F.countDistinct("holder").alias("n_docs"), F.max("holder").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    key = lambda x, i: F.struct(F.when(_key_chars(x) >= min_chars, _key_hash(x)).alias("line_hash"), i.alias("place"))
+    held = named.select(
+        F.col(doc_id).alias("holder"),
+        F.col(version).alias("held_version"),
+        F.inline(F.filter(F.transform("lines", key), lambda x: x["line_hash"].isNotNull())),
+    )
     drops = (
-        held.join(common, "line_hash")
+        spread_join(held, common, "line_hash", hot_keys(common, "line_hash", "n_docs"), "holder")
         .where(F.col("holder") != F.col("keeper"))
-        .groupBy("holder")
-        .agg(F.collect_set("line_hash").alias("drop_hashes"))
-    )
-    joined = lines.join(drops, lines[doc_id] == drops["holder"], "left")
-    stays = F.when(F.col("drop_hashes").isNull(), F.col("lines")).otherwise(
-        F.filter(
-            "lines",
-            lambda x: (_key_chars(x) < min_chars) | ~F.array_contains(F.col("drop_hashes"), _key_hash(x)),
-        )
+        .groupBy("holder", "held_version")
+        .agg(F.collect_set("place").alias("places"))
     )
-    return joined.select(*[lines[c] for c in docs.columns if c not in ("lines", "kept_lines")], "lines", stays.alias("kept_lines"))
+    joined = lines.join(drops, (lines[doc_id] == drops["holder"]) & (lines[version] == drops["held_version"]), "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines["lines"]) - 1), drops["places"])
+    kept = F.when(drops["places"].isNull(), lines["lines"]).otherwise(F.transform(left, lambda i: F.get(lines["lines"], i)))
+    others = [lines[c] for c in docs.columns if c not in ("lines", "kept_lines")]
+    return joined.select(*others, lines["lines"], kept.alias("kept_lines"))
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

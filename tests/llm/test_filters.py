@@ -105,6 +105,71 @@ def test_tiles_never_overlap():
     assert decontamination.tile(words("a a a a"), words("a a"), 2) == 2
 
 
+def plain_tiles(item, doc, least):
+    """Words of ``item`` covered by marking the longest open match again and again."""
+    used_item, used_doc = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for i, j in itertools.product(range(len(item)), range(len(doc))):
+            n = 0
+            while i + n < len(item) and j + n < len(doc) and item[i + n] == doc[j + n] and i + n not in used_item and j + n not in used_doc:
+                n += 1
+            best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return len(used_item)
+        used_item |= set(range(i, i + n))
+        used_doc |= set(range(j, j + n))
+
+
+def test_tiles_match_brute_force():
+    rng = np.random.default_rng(2)
+    for letters, least in itertools.product([1, 2, 3, 6], [1, 2, 3, 5]):
+        for _ in range(12):
+            item, doc = (rng.integers(0, letters, rng.integers(1, 25)).astype(np.uint64) for _ in range(2))
+            assert decontamination.tile(item, doc, least) == plain_tiles(item.tolist(), doc.tolist(), least)
+    # Two texts of one word each share millions of places, but few passages.
+    assert decontamination.tile(np.zeros(3000, np.uint64), np.zeros(80_000, np.uint64), 5) == 3000
+
+
+def test_contamination_matches_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    stock = "this made up phrase is in most of the texts".split()
+    items = [[*stock, *rng.choice(list("abcdefgh"), n)] for n in (0, 3, 12, 30)] + [list("abc"), ["a"] * 40]
+    texts = [[*rng.choice(list("abcdefgh"), 60), *stock, *items[k % 6][k % 7 :], "z"] for k in range(60)]
+    texts += [list("abc"), list("abcd"), ["a"] * 30]
+    want = {
+        (d, i) for (d, doc), (i, item) in itertools.product(enumerate(texts), enumerate(items))
+        if (item == doc if len(item) < 5 else plain_tiles(item, doc, 5) >= 0.6 * len(item))
+    }
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_contamination(docs(spark, [(d, " ".join(t)) for d, t in enumerate(texts)]), bench)
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
+
+
+def plain_line_dedup(rows, min_chars=40, min_docs=5):
+    key = lambda line: re.sub("[A-Z]", lambda c: c[0].lower(), line.strip(" \t\n\x0b\f\r"))
+    holders = {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            if len(key(line)) >= min_chars:
+                holders.setdefault(key(line), set()).add(i)
+    drop = lambda i, line: len(holders.get(key(line), ())) >= min_docs and i != max(holders[key(line)])
+    return sorted((i, [line for line in (text or "").split("\n") if not drop(i, line)]) for i, text in rows)
+
+
+def test_line_dedup_matches_brute_force(spark):
+    rng = np.random.default_rng(6)
+    lines = [f"{k} made-up line that many or few texts share, {'É' * (k % 9)}" for k in range(40)] + ["", "short", " "]
+    share = 1 / np.arange(1, len(lines) + 1)
+    rows = [(i, "\n".join(rng.choice(lines, rng.integers(0, 12), p=share / share.sum()))) for i in range(150)]
+    rows += [(7, "\n".join(lines)), (8, None), (150, "\n".join([lines[0]] * 300))]
+    clashing = docs(spark, rows).selectExpr("*", "1 places", "2 holder", "3 version", "4 part", "5 lines", "6 keeper")
+    got = line_dedup.dedup_lines(clashing).collect()
+    assert sorted((r["doc_id"], r["kept_lines"]) for r in got) == plain_line_dedup(rows)
+    assert {r["places"] for r in got} == {1}
+
+
 def test_word_spans_match_a_pattern():
     import pyarrow as pa
 
