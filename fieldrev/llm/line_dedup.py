@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import SPACES, lower_ascii, read_documents, spread_join
+from fieldrev.llm.common import SPACES, lower_ascii, read_documents, spread_join, staged
 from fieldrev.operators.skew import hot_keys
 
 
@@ -48,6 +48,7 @@ def dedup_lines(
         .agg(F.countDistinct("holder").alias("n_docs"), F.max("holder").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    common = staged(common, "common-lines")  # read three times below
     key = lambda x, i: F.struct(F.when(_key_chars(x) >= min_chars, _key_hash(x)).alias("line_hash"), i.alias("place"))
     held = named.select(
         F.col(doc_id).alias("holder"),
