@@ -6,7 +6,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from fieldrev.operators.boosting import BoostSettings, fit_boosted, regression_metrics, stopping_point
+from fieldrev.operators.boosting import BoostSettings, fit_boosted, fit_together, regression_metrics, stopping_point
 from fieldrev.operators.encoding import fit_target_encoding
 
 
@@ -81,3 +81,23 @@ def test_one_training_row_fits(spark):
     (row,) = encoded(planted(spark, n=1))
     fitted = fit_boosted("m", row, row, FEATURES, "y", BoostSettings(max_trees=5, patience=2), refit_rows=row)
     assert fitted.model.transform(row).first()["prediction"] == row.first()["y"]
+
+
+def test_models_fitted_together_share_jobs_and_match_lone_ones(spark):
+    (df,) = encoded(planted(spark, n=400))
+    parts = [(df.where(F.col("id") % 4 == i), None) for i in range(4)]
+    s = BoostSettings(max_trees=6, learning_rate=0.3, max_depth=3)
+    sc, jobs = spark.sparkContext, {}
+
+    def counted(name, fit):
+        sc.setJobGroup(name, name)
+        fitted = fit()
+        jobs[name] = len(sc.statusTracker().getJobIdsForGroup(name))
+        return fitted
+
+    together = counted("together", lambda: fit_together(["a", "b", "c", "d"], parts, FEATURES, "y", s))
+    alone = counted("alone", lambda: fit_boosted("c", *parts[2], FEATURES, "y", s))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs["together"] < 1.5 * jobs["alone"]
+    a = together[2].model.transform(df).select("id", F.col("prediction").alias("a"))
+    assert alone.model.transform(df).join(a, "id").where(F.abs(F.col("prediction") - F.col("a")) > 1e-6).count() == 0
