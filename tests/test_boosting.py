@@ -6,6 +6,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from fieldrev.operators import encoding as encodings
 from fieldrev.operators.boosting import BoostSettings, fit_boosted, fit_together, regression_metrics, stopping_point
 from fieldrev.operators.encoding import fit_target_encoding
 
@@ -31,6 +32,23 @@ def encoded(train, *others):
     return [encoding.encode(train, F.lit(True)), *map(encoding.encode, others)]
 
 
+def test_rows_are_encoded_without_a_shuffle(spark, monkeypatch):
+    df = planted(spark)
+    encoding = fit_target_encoding(df, ["rig"], "y", ["id"])
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Spark's own guess of a table's size must not matter.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        small = encoding.encode(df)
+        assert "SortMergeJoin" not in small._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(encodings, "BROADCAST_MEANS_LIMIT", 0)
+        large = encoding.encode(df)
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(small.collect()) == sorted(large.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+
+
 def test_planted_signal_beats_the_mean(spark):
     df = planted(spark)
     train, test = df.where(F.col("id") < 450), df.where(F.col("id") >= 450)
