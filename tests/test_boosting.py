@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fieldrev.operators import encoding as encodings
+from fieldrev.operators import trees
 from fieldrev.operators.boosting import BoostSettings, fit_boosted, fit_together, regression_metrics, stopping_point
 from fieldrev.operators.encoding import fit_target_encoding
 
@@ -119,3 +120,28 @@ def test_models_fitted_together_share_jobs_and_match_lone_ones(spark):
     assert 0 < jobs["together"] < 1.5 * jobs["alone"]
     a = together[2].model.transform(df).select("id", F.col("prediction").alias("a"))
     assert alone.model.transform(df).join(a, "id").where(F.abs(F.col("prediction") - F.col("a")) > 1e-6).count() == 0
+
+
+def test_a_small_model_takes_as_many_jobs_for_many_trees_as_for_few(spark):
+    (df,) = encoded(planted(spark, n=200))
+    sc, jobs = spark.sparkContext, {}
+    for n in (2, 12):
+        sc.setJobGroup(f"{n} trees", "fit")
+        assert fit_boosted("m", df, None, FEATURES, "y", BoostSettings(max_trees=n, max_depth=3)).kept_trees == n
+        jobs[n] = len(sc.statusTracker().getJobIdsForGroup(f"{n} trees"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[2] == jobs[12]
+
+
+def test_large_and_small_models_grow_the_same_trees(spark, monkeypatch):
+    (df,) = encoded(planted(spark, n=400))
+    # Several blocks of rows, as large inputs have.
+    monkeypatch.setattr(trees, "_SMALL_PARTITION", 100)
+    s = BoostSettings(max_trees=8, learning_rate=0.3, max_depth=3, subsample=0.8, patience=3)
+    fit = lambda: fit_together(["a", "b"], [(df.where("id < 150"), df.where("id >= 300")), (df.where("id < 300"), None)], FEATURES, "y", s)
+    small = fit()
+    monkeypatch.setattr(trees, "_ONE_TASK", 200)
+    mixed = fit()
+    for a, b in zip(small, mixed):
+        assert (a.train_rmse, a.valid_rmse, a.importances) == (b.train_rmse, b.valid_rmse, b.importances)
+        assert a.model.stages[-1].getOrDefault("trees") == b.model.stages[-1].getOrDefault("trees")
