@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import read_documents, staged
+from fieldrev.llm.common import read_documents
 from fieldrev.llm.decontamination import find_contamination
 from fieldrev.llm.line_dedup import dedup_lines
 from fieldrev.llm.packing import pack_documents
 from fieldrev.llm.quality import quality_score, train_on_labels
 from fieldrev.llm.simhash import keep_one_of_each_group
 from fieldrev.llm.subwords import tokenizer_file
+from fieldrev.session import staged
 
 #: Documents with a lower probability of good quality are dropped.
 LEAST_QUALITY = 0.3

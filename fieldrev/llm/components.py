@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import staged
+from fieldrev.session import staged
 
 
 def _signature(edges: DataFrame) -> tuple:

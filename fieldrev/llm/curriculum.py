@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import read_documents, staged, words_of
+from fieldrev.llm.common import read_documents, words_of
+from fieldrev.session import staged
 from fieldrev.operators.encoding import rank_dictionary
 
 #: Straight lines between (time, weight) points; times run from 0 to 1.

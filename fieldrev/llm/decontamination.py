@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrev.llm.arrow_text import LOWER, flat_ranges, hash_spans, mix, ngram_hashes, text_blocks, word_spans
-from fieldrev.llm.common import read_documents, spread_join, staged
+from fieldrev.llm.common import read_documents, spread_join
+from fieldrev.session import staged
 from fieldrev.operators.skew import hot_keys
 
 #: Only letters, digits and bytes beyond ASCII belong to words here; A-Z become a-z.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import staged
+from fieldrev.session import staged
 
 LEAF_ROWS, FANOUT, TILE_ROWS = 256, 8, 8192
 #: Leaves are cut along this many coordinates, those with the widest spread.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import SPACES, lower_ascii, read_documents, spread_join, staged
+from fieldrev.llm.common import SPACES, lower_ascii, read_documents, spread_join
+from fieldrev.session import staged
 from fieldrev.operators.skew import hot_keys
 
 

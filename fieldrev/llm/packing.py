@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrev.llm.arrow_text import mix, text_blocks
-from fieldrev.llm.common import read_documents, staged
+from fieldrev.llm.common import read_documents
 from fieldrev.llm.subwords import Subwords, piece_spans, tokenizer_file
+from fieldrev.session import staged
 
 #: The id that ends each document, and the number of ids that 16 bits hold.
 END, IDS = 0, 1 << 16

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrev.llm.common import lower_ascii, read_documents, staged, words_of
+from fieldrev.llm.common import lower_ascii, read_documents, words_of
 from fieldrev.llm.components import connected_components
+from fieldrev.session import staged
 
 BITS = 64
 
