@@ -3,6 +3,7 @@
 import random
 import tempfile
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -145,3 +146,16 @@ def test_large_and_small_models_grow_the_same_trees(spark, monkeypatch):
     for a, b in zip(small, mixed):
         assert (a.train_rmse, a.valid_rmse, a.importances) == (b.train_rmse, b.valid_rmse, b.importances)
         assert a.model.stages[-1].getOrDefault("trees") == b.model.stages[-1].getOrDefault("trees")
+
+
+def test_each_tree_draws_its_rows_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, trees.BINS, (3, 500)).astype(np.uint8)
+    rows = trees.Rows((0, 0), bins, bins[0] + 2.0 * bins[1], np.zeros(500, bool))
+    draw, drawn = np.random.default_rng, []
+    monkeypatch.setattr(np.random, "default_rng", lambda seed: drawn.append(seed) or draw(seed))
+    settings = BoostSettings(max_trees=4, learning_rate=0.5, max_depth=4, subsample=0.7)
+    _, model = trees._grow_in_task([trees.Growing(0, settings)], 3, (0, iter([rows])))
+    # The errors of the last tree are found at the start of a fifth one.
+    assert len(model.trees) == 4 and len(drawn) <= 5
+    assert model.fit_rmse[-1] < model.fit_rmse[0]
