@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldrev.operators import encoding as encodings
 from fieldrev.operators import trees
-from fieldrev.operators.boosting import BoostSettings, fit_boosted, fit_together, regression_metrics, stopping_point
+from fieldrev.operators.boosting import BoostSettings, fit_boosted, fit_together, regression_metrics, search, stopping_point
 from fieldrev.operators.encoding import fit_target_encoding
 
 
@@ -159,3 +159,17 @@ def test_each_tree_draws_its_rows_once(monkeypatch):
     # The errors of the last tree are found at the start of a fifth one.
     assert len(model.trees) == 4 and len(drawn) <= 5
     assert model.fit_rmse[-1] < model.fit_rmse[0]
+
+
+def test_chosen_trial_is_fitted_without_growing_it_again(spark):
+    (df,) = encoded(planted(spark, n=300))
+    fit, valid = df.where("id < 200"), df.where("id >= 200")
+    settings = [BoostSettings(max_trees=n, learning_rate=rate, max_depth=3, subsample=0.8, patience=4) for n, rate in ((3, 0.3), (9, 0.1))]
+    trials = search(fit, valid, FEATURES, "y", settings, budget=12)
+    for own, trial in zip(settings, trials):
+        assert trial.error == min(fit_boosted("alone", fit, valid, FEATURES, "y", own).valid_rmse)
+    final = BoostSettings(max_trees=12, learning_rate=0.3, max_depth=3, subsample=0.8, patience=4)
+    anew = fit_boosted("m", fit, valid, FEATURES, "y", final, refit_rows=df)
+    reused = fit_boosted("m", fit, valid, FEATURES, "y", final, refit_rows=df, trial=trials[0])
+    assert (anew.train_rmse, anew.valid_rmse, anew.last_round) == (reused.train_rmse, reused.valid_rmse, reused.last_round)
+    assert anew.model.stages[-1].getOrDefault("trees") == reused.model.stages[-1].getOrDefault("trees")
